@@ -61,6 +61,14 @@ def duration_minutes(duration: Column, kind: Column) -> Column:
     return minutes
 
 
+_MAX_DOUBLE = 1.7976931348623157e308
+
+
 def usable_minutes(minutes: Column) -> Column:
-    """Filter condition: a finite, non-negative number of minutes."""
-    return minutes.isNotNull() & ~F.isnan(minutes) & (minutes >= 0) & (minutes != F.lit(float("inf")))
+    """Filter condition: a finite, non-negative number of minutes.
+
+    Written with two references to ``minutes`` only: the optimizer copies the
+    duration expression into pushed-down filters once per reference. NaN sorts
+    above every double in Spark, so the upper bound also rejects it.
+    """
+    return F.coalesce((minutes >= F.lit(0.0)) & (minutes <= F.lit(_MAX_DOUBLE)), F.lit(False))

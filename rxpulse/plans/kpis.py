@@ -11,7 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rxpulse.config import DEFAULT, KpiSettings
+from rxpulse.operators import cleaning as clean_ops
 from rxpulse.operators import dispensing as disp
+from rxpulse.operators import holds as hold_ops
+from rxpulse.operators import prescriptions as rx_ops
+from rxpulse.operators import stat as stat_ops
 from rxpulse.sources.tables import open_tables
 
 
@@ -46,6 +50,127 @@ def roster_overlap(spark: SparkSession, folder: str, settings: KpiSettings = DEF
 
 def order_first_status(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Per hospital, month and order: status of the first reported row (all files)."""
-    from rxpulse.operators.cleaning import dispensing_rows
+    return disp.order_first_status(clean_ops.dispensing_rows(open_tables(spark, folder).dispensing, settings))
 
-    return disp.order_first_status(dispensing_rows(open_tables(spark, folder).dispensing, settings))
+
+# STAT -----------------------------------------------------------------------
+
+def _stat_rows(spark: SparkSession, folder: str, settings: KpiSettings) -> DataFrame:
+    return stat_ops.counted_stat_rows(open_tables(spark, folder).stat, settings)
+
+
+def stat_summary(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Per hospital and month: urgent orders, within and over the limit, compliance."""
+    return stat_ops.stat_summary(_stat_rows(spark, folder, settings), settings)
+
+
+def stat_by_employee(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Per hospital, month and employee: urgent orders, compliance, mean and median minutes."""
+    return stat_ops.stat_by_employee(_stat_rows(spark, folder, settings), settings)
+
+
+def stat_by_store(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Per hospital, month, employee and store: urgent orders and share of the employee's orders."""
+    return stat_ops.stat_by_store(_stat_rows(spark, folder, settings))
+
+
+def stat_breaches(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Counted urgent orders dispensed over the limit, for follow-up."""
+    return stat_ops.stat_breaches(_stat_rows(spark, folder, settings), settings)
+
+
+def stat_minutes(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Minutes of every STAT row with a usable duration."""
+    return stat_ops.stat_minutes(open_tables(spark, folder).stat)
+
+
+def stat_duration_quantiles(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Approximate median, p90 and p99 of dispensing minutes per hospital and month."""
+    return stat_ops.stat_duration_quantiles(_stat_rows(spark, folder, settings))
+
+
+# Holds ----------------------------------------------------------------------
+
+def _hold_candidates(spark: SparkSession, folder: str, settings: KpiSettings) -> tuple[DataFrame, DataFrame]:
+    tables = open_tables(spark, folder)
+    roster = staff_roster(spark, folder, settings)
+    return clean_ops.hold_rows(tables.hold, settings), roster
+
+
+def hold_attribution(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Every routed hold with a readable month: its hospital, or why it has none."""
+    holds, roster = _hold_candidates(spark, folder, settings)
+    return hold_ops.attribute_holds(holds, roster).select("row_no", "month", "emp_key", "site", "status")
+
+
+def _hold_rows(spark: SparkSession, folder: str, settings: KpiSettings) -> DataFrame:
+    holds, roster = _hold_candidates(spark, folder, settings)
+    return hold_ops.counted_holds(holds, roster)
+
+
+def hold_summary(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Per hospital and month: attributed holds of the winning file."""
+    return hold_ops.hold_summary(_hold_rows(spark, folder, settings))
+
+
+def hold_by_employee(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Per hospital, month and employee: holds, display name and rank."""
+    return hold_ops.hold_by_employee(_hold_rows(spark, folder, settings))
+
+
+def hold_reasons(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Per hospital and month: holds per raw reason, most frequent first."""
+    return hold_ops.hold_reasons(_hold_rows(spark, folder, settings), settings)
+
+
+# Prescriptions ----------------------------------------------------------------
+
+def _rx_rows(spark: SparkSession, folder: str, settings: KpiSettings) -> DataFrame:
+    tables = open_tables(spark, folder)
+    return rx_ops.counted_rx(clean_ops.rx_rows(tables.rx, settings), tables.physician_rules, settings)
+
+
+def rx_summary(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Per hospital and month: items, distinct prescriptions and patients."""
+    return rx_ops.rx_summary(_rx_rows(spark, folder, settings))
+
+
+def rx_availability(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Per hospital and month: items in stock, out of stock, matched and unmatched."""
+    tables = open_tables(spark, folder)
+    matched = rx_ops.match_inventory(_rx_rows(spark, folder, settings), tables.med_map, tables.stock_levels)
+    return rx_ops.rx_availability(matched)
+
+
+def top_physicians(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Per hospital and month: the most prescribing physicians by raw name."""
+    return rx_ops.top_physicians(_rx_rows(spark, folder, settings), settings)
+
+
+def top_medications(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Per hospital and month: the most prescribed medications by raw name."""
+    return rx_ops.top_medications(_rx_rows(spark, folder, settings), settings)
+
+
+def rx_site_attribution(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Hospital of every prescribed item from the physician rules."""
+    tables = open_tables(spark, folder)
+    return rx_ops.attribute_rx(tables.rx, tables.physician_rules, settings).select("row_no", "site")
+
+
+def rx_inventory_match(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Stock code, match and availability of every prescribed item."""
+    tables = open_tables(spark, folder)
+    return rx_ops.match_inventory(tables.rx, tables.med_map, tables.stock_levels).select(
+        "row_no", "code", "matched", "available"
+    )
+
+
+def current_stock(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """The stock snapshot reduced to one row per code with parsed quantities."""
+    return rx_ops.current_stock(open_tables(spark, folder).stock_levels)
+
+
+def current_med_map(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """The medication map reduced to one code per normalised medication."""
+    return rx_ops.current_med_map(open_tables(spark, folder).med_map)
