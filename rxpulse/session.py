@@ -11,6 +11,7 @@ temporary folder. Callers may pass another shared folder explicitly.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,13 +36,22 @@ def build_session(master: str | None = None, app_name: str = "rxpulse", extra: d
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session (spark.checkpoint.dir)."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder named by the session (spark.checkpoint.dir).
+
+    Only a local-mode session without one gets a fresh temporary folder (a
+    single machine has no shared storage to name); a cluster session must name
+    its shared folder.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for job state and staging "
-            "(or pass an explicit output path)."
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for job state and staging."
+            )
+        root = tempfile.mkdtemp(prefix="rxpulse-checkpoints-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir() or root
     return root.rstrip("/")
 
 
