@@ -1,0 +1,20 @@
+"""Merging a batch of monthly results into stored results.
+
+A (site, month) partition of the new batch replaces the stored partition
+whole; stored partitions the batch does not touch are kept. Files of a month
+are never added together, even when the new counts are smaller. The batch's
+partition keys are one row per (site, month), so the anti join that drops
+replaced partitions is against a small, broadcastable key set.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def upsert_partitions(stored: DataFrame, new: DataFrame, keys: tuple[str, ...] = ("site", "month")) -> DataFrame:
+    """New rows (origin 'new') plus stored rows of untouched partitions (origin 'stored')."""
+    touched = new.select(*keys).distinct()
+    kept = stored.join(touched, list(keys), "left_anti").withColumn("origin", F.lit("stored"))
+    return new.withColumn("origin", F.lit("new")).unionByName(kept)

@@ -35,7 +35,8 @@ FROM parts
 
 def message_parts(spark: SparkSession, messages: DataFrame) -> DataFrame:
     """Every non-root part of every message: (message_id, received_at, path, depth, filename, ...)."""
-    return spark.sql(PART_WALK_SQL, messages=messages.select("message_id", "received_at", "payload"))
+    session = messages.sparkSession
+    return session.sql(PART_WALK_SQL, messages=messages.select("message_id", "received_at", "payload"))
 
 
 def blob_keys(blobs: DataFrame) -> DataFrame:
