@@ -24,6 +24,7 @@ from rxpulse.functions import count_true, distinct_with_null, r1, strip_ws
 from rxpulse.operators.cleaning import (
     CLEAN_REPORT_ROWS_SQL,
     dispensing_rows,
+    first_value,
     keep_winning_files,
     sql_distinct_with_null,
     sql_r1,
@@ -39,11 +40,21 @@ def counted_dispensing_rows(raw: DataFrame, settings: KpiSettings = DEFAULT) ->
 
 
 def dispensing_grain(rows: DataFrame) -> DataFrame:
-    """One row per (site, month, emp_key, order_id, patient_id, store) with its first row."""
-    return rows.groupBy(*G, "emp_key", "order_id", "patient_id", "store").agg(
-        F.min("row_no").alias("first_row"),
-        F.min_by("is_dispensed", "row_no").alias("first_dispensed"),
-        F.min_by("employee", "row_no").alias("first_employee"),
+    """One row per (site, month, emp_key, order_id, patient_id, store, raw spelling) with its first row.
+
+    The raw employee spelling is a grouping key rather than a ``min_by``
+    value: aggregation buffers then hold only a number and a flag, so this
+    aggregate over every line is hash-based with a map-side partial. Spelling
+    variants of one employee on one order are rare, so the grain stays about
+    one row per order; every consumer regroups it by its own keys.
+    """
+    return (
+        rows.groupBy(*G, "emp_key", "order_id", "patient_id", "store", "employee")
+        .agg(
+            F.min("row_no").alias("first_row"),
+            F.min_by("is_dispensed", "row_no").alias("first_dispensed"),
+        )
+        .withColumnRenamed("employee", "first_employee")
     )
 
 
@@ -112,37 +123,32 @@ def employee_measures(grain: DataFrame) -> DataFrame:
     store keys; one shuffle on (site, month, emp_key, kind, key) dedupes them
     and a partial aggregate per employee counts them. A hot employee (an
     automated cabinet dispensing a tenth of all orders) is spread over the
-    key column and reduced map-side before its single output row.
+    key column and reduced map-side before its single output row. The first
+    spelling comes from distinct spellings only and joins on the employee key
+    both sides are already partitioned by.
     """
-    keyed = (
-        grain.where(F.col("emp_key") != "")
-        .select(
-            *G,
-            "emp_key",
-            "first_row",
-            "first_employee",
-            F.explode(
-                F.array(
-                    _tagged("o", "order_id", "first_dispensed"),
-                    _tagged("p", "patient_id"),
-                    _tagged("s", "store"),
-                )
-            ).alias("k"),
-        )
-        .select(*G, "emp_key", "first_row", "first_employee", "k.kind", "k.key", "k.flag")
-    )
-    per_key = keyed.groupBy(*G, "emp_key", "kind", "key").agg(
-        F.min_by("flag", "first_row").alias("d"),
-        F.min("first_row").alias("fr"),
-        F.min_by("first_employee", "first_row").alias("nm"),
-    )
-    return per_key.groupBy(*G, "emp_key").agg(
+    named = grain.where(F.col("emp_key") != "")
+    keyed = named.select(
+        *G,
+        "emp_key",
+        "first_row",
+        F.explode(
+            F.array(
+                _tagged("o", "order_id", "first_dispensed"),
+                _tagged("p", "patient_id"),
+                _tagged("s", "store"),
+            )
+        ).alias("k"),
+    ).select(*G, "emp_key", "first_row", "k.kind", "k.key", "k.flag")
+    per_key = keyed.groupBy(*G, "emp_key", "kind", "key").agg(F.min_by("flag", "first_row").alias("d"))
+    measures = per_key.groupBy(*G, "emp_key").agg(
         count_true(F.col("kind") == "o").alias("orders"),
         count_true((F.col("kind") == "o") & F.col("d")).alias("dispensed"),
         count_true(F.col("kind") == "p").alias("patients"),
         count_true(F.col("kind") == "s").alias("store_count"),
-        F.min_by("nm", "fr").alias("raw_name"),
     )
+    names = first_value(named, (*G, "emp_key"), "first_employee", "first_row", "raw_name")
+    return measures.join(names, [*G, "emp_key"])
 
 
 def dispensing_by_employee(grain: DataFrame, settings: KpiSettings = DEFAULT) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rxpulse.config import DEFAULT, KpiSettings
 from rxpulse.functions import strip_ws
-from rxpulse.operators.cleaning import CLEAN_REPORT_ROWS_SQL, keep_winning_files, sql_strip
+from rxpulse.operators.cleaning import CLEAN_REPORT_ROWS_SQL, first_value, keep_winning_files, sql_strip
 
 G = ("site", "month")
 
@@ -51,7 +51,8 @@ def hold_by_employee(rows: DataFrame) -> DataFrame:
     w = Window.partitionBy(*G).orderBy(F.col("holds").desc(), F.col("emp_key").asc())
     return (
         rows.groupBy(*G, "emp_key")
-        .agg(F.min_by("employee", "row_no").alias("raw_name"), F.count(F.lit(1)).alias("holds"))
+        .agg(F.count(F.lit(1)).alias("holds"))
+        .join(first_value(rows, (*G, "emp_key"), "employee", "row_no", "raw_name"), [*G, "emp_key"])
         .select(*G, "emp_key", strip_ws(F.col("raw_name")).alias("name"), "holds")
         .withColumn("position", F.row_number().over(w))
     )

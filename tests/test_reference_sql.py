@@ -44,6 +44,11 @@ def test_matches_reference_sql(spark, sf001, name, query, sql):
     assert_same(query(spark, sf001), sf001, sql)
 
 
+@pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql_on_odd_rows(spark, odd, name, query, sql):
+    assert_same(query(spark, odd), odd, sql)
+
+
 def test_event_month_counts(spark, sf001):
     from rxpulse.sources.tables import open_tables
 
