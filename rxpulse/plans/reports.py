@@ -16,6 +16,7 @@ from rxpulse.operators import holds as hold_ops
 from rxpulse.operators import prescriptions as rx_ops
 from rxpulse.operators import stat as stat_ops
 from rxpulse.plans import kpis
+from rxpulse.session import stage_together
 from rxpulse.sources.routing import route_report_files as route_files
 from rxpulse.sources.tables import open_tables
 
@@ -118,6 +119,17 @@ def _summaries(spark: SparkSession, folder: str, settings: KpiSettings) -> dict[
     }
 
 
+def _staged_summaries(spark: SparkSession, folder: str, settings: KpiSettings) -> dict[str, DataFrame]:
+    """The four summaries, computed once in one job and read back from a written table.
+
+    The month axis reads all four and every dense branch reads one again;
+    without the written table each branch would rebuild every summary from
+    the raw reports. A summary holds one row per hospital and month, so the
+    table is small whatever the size of the reports.
+    """
+    return stage_together(_summaries(spark, folder, settings), "domain-summaries")
+
+
 def month_axis(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Sorted months present in any domain's results, numbered from 1."""
     return calendar.month_axis(list(_summaries(spark, folder, settings).values()))
@@ -125,7 +137,7 @@ def month_axis(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT
 
 def densify_months(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Every domain x hospital x axis month, flagging which pairs had data."""
-    summaries = _summaries(spark, folder, settings)
+    summaries = _staged_summaries(spark, folder, settings)
     axis = calendar.month_axis(list(summaries.values()))
     primary = {"dispensing": "orders", "stat": "orders", "hold": "holds", "rx": "items"}
     stock = kpis.rx_availability(spark, folder, settings).withColumnRenamed(
@@ -136,7 +148,7 @@ def densify_months(spark: SparkSession, folder: str, settings: KpiSettings = DEF
 
 def site_month_overview(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """One flat row per hospital and axis month with each domain's headline figures."""
-    s = _summaries(spark, folder, settings)
+    s = _staged_summaries(spark, folder, settings)
     axis = calendar.month_axis(list(s.values()))
     return calendar.site_month_overview(
         axis, s["dispensing"], s["stat"], s["hold"], s["rx"], kpis.rx_availability(spark, folder, settings), settings

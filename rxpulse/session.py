@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -55,6 +57,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def stage_together(frames: dict[str, DataFrame], purpose: str) -> dict[str, DataFrame]:
+    """Write several small results as one table in the shared folder and read each back.
+
+    For intermediate results (one row per hospital and month) that a plan
+    reads several times. The write is one job, so the plans run side by side
+    and each is computed exactly once; later branches read the written files
+    instead of recomputing from the raw reports, and the table cuts lineage,
+    so a lost executor costs only the files it was writing. Each result is
+    read back by partition (only its own files) with its own column types.
+    """
+    first = next(iter(frames.values()))
+    spark = first.sparkSession
+    path = run_folder(spark, purpose)
+    tagged = [df.withColumn("_part", F.lit(name)) for name, df in frames.items()]
+    combined = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+    combined.write.partitionBy("_part").parquet(path)
+    stored = spark.read.parquet(path)
+    return {
+        name: stored.where(F.col("_part") == name).select(
+            *[F.col(field.name).cast(field.dataType).alias(field.name) for field in df.schema.fields]
+        )
+        for name, df in frames.items()
+    }
+
+
 def run_folder(spark: SparkSession, purpose: str, base: str | None = None) -> str:
     """A fresh folder for one run of a job, under ``base`` or the checkpoint folder."""
     root = (base or checkpoint_root(spark)).rstrip("/")
