@@ -15,6 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Required columns per report domain; a landed report missing one is rejected.
 REQUIRED_COLUMNS = {
@@ -37,13 +38,39 @@ class MissingColumnError(ValueError):
     """A report lacks a column the KPI jobs need."""
 
 
-def require_columns(df: DataFrame, domain: str) -> DataFrame:
-    """Fail fast when a report misses a required column (a schema check, no data read)."""
-    present = set(df.columns)
+# Columns a report may carry and the jobs use when present.
+OPTIONAL_COLUMNS = {"rx": ("medication_type",)}
+
+
+def header_key(name: str) -> str:
+    """A header as matched: trimmed, white-space runs collapsed, upper-cased; underscores stay."""
+    return " ".join(name.split()).upper()
+
+
+def conform_columns(df: DataFrame, domain: str) -> DataFrame:
+    """Rename a report's headers to the names the jobs use, or fail on the first missing one.
+
+    Headers are matched by ``header_key``, so ``' Order_ID'`` is ``order_id``
+    but ``'ORDER ID'`` is not. When several headers match one name, the last
+    one wins and the others are dropped. Columns the jobs do not use keep
+    their names. Only the schema is read; the rename is a projection that
+    Catalyst folds into the scan.
+    """
+    wanted = REQUIRED_COLUMNS[domain] + OPTIONAL_COLUMNS.get(domain, ())
+    by_key = {header_key(name): name for name in wanted}
+    chosen: dict[str, str] = {}
+    for header in df.columns:
+        target = by_key.get(header_key(header))
+        if target is not None:
+            chosen[target] = header
     for name in REQUIRED_COLUMNS[domain]:
-        if name not in present:
+        if name not in chosen:
             raise MissingColumnError(f"{domain} report missing column: {name}")
-    return df
+    others = [h for h in df.columns if header_key(h) not in by_key]
+    return df.select(
+        *[F.col(f"`{chosen[name]}`").alias(name) for name in wanted if name in chosen],
+        *[F.col(f"`{h}`") for h in others],
+    )
 
 
 def spread_scan(df: DataFrame) -> DataFrame:
@@ -72,11 +99,10 @@ class ReportTables:
 
     def report(self, domain: str) -> DataFrame:
         df = spread_scan(self.read(DOMAIN_TABLES[domain]))
+        df = conform_columns(df, domain)
         if domain == "rx" and "medication_type" not in df.columns:
-            from pyspark.sql import functions as F
-
             df = df.withColumn("medication_type", F.lit(None).cast("string"))
-        return require_columns(df, domain)
+        return df
 
     @property
     def dispensing(self) -> DataFrame:
