@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from rxpulse.config import DEFAULT, KpiSettings
 from rxpulse.functions import count_true, r1, r1_scaled, strip_ws
-from rxpulse.operators.cleaning import CLEAN_REPORT_ROWS_SQL, keep_winning_files, sql_r1, sql_strip, stat_rows
+from rxpulse.operators.cleaning import (
+    CLEAN_REPORT_ROWS_SQL,
+    first_value,
+    keep_winning_files,
+    sql_r1,
+    sql_strip,
+    stat_rows,
+)
 from rxpulse.functions.durations import duration_minutes, usable_minutes
 
 G = ("site", "month")
@@ -51,15 +58,15 @@ def stat_summary(rows: DataFrame, settings: KpiSettings = DEFAULT) -> DataFrame:
 
 
 def stat_by_employee(rows: DataFrame, settings: KpiSettings = DEFAULT) -> DataFrame:
+    named = rows.where(F.col("emp_key") != "")
     return (
-        rows.where(F.col("emp_key") != "")
-        .groupBy(*G, "emp_key")
+        named.groupBy(*G, "emp_key")
         .agg(
-            F.min_by("employee", "row_no").alias("raw_name"),
             *_counts(settings.stat_limit_minutes),
             F.avg("minutes").alias("mean_minutes"),
             F.median("minutes").alias("median_minutes"),
         )
+        .join(first_value(named, (*G, "emp_key"), "employee", "row_no", "raw_name"), [*G, "emp_key"])
         .select(
             *G,
             "emp_key",
