@@ -27,6 +27,7 @@ from rxpulse.functions import (
     strip_ws,
     usable_minutes,
 )
+from rxpulse.operators.cleaning import first_value
 from rxpulse.operators.prescriptions import current_med_map, current_stock, physician_rules
 from rxpulse.sources.routing import with_route
 
@@ -56,9 +57,7 @@ def employee_name_variants(frames: list[DataFrame]) -> DataFrame:
 def employee_display_names(rows_by_domain: dict[str, DataFrame]) -> DataFrame:
     """First raw spelling (least row_no), trimmed, per (domain, site, month, emp_key)."""
     parts = [
-        rows.where(F.col("emp_key") != "")
-        .groupBy("site", "month", "emp_key")
-        .agg(F.min_by("employee", "row_no").alias("raw"))
+        first_value(rows.where(F.col("emp_key") != ""), ("site", "month", "emp_key"), "employee", "row_no", "raw")
         .select(F.lit(domain).alias("domain"), "site", "month", "emp_key", strip_ws(F.col("raw")).alias("name"))
         for domain, rows in rows_by_domain.items()
     ]
