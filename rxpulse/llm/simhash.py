@@ -19,7 +19,7 @@ so a group of copies costs as many rows as it has members.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pandas as pd
@@ -42,33 +42,14 @@ def simhash(text: str | None, words: int, seed: int) -> int:
     parts = (text or "").encode("utf-8", "surrogatepass").lower().split()
     if not parts:
         return 0
-    count = max(1, len(parts) - words + 1)
-    if words > 1:
-        joined = b" ".join(parts)
-        ends = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)) + 1)
-        starts = [0, *ends[: count - 1].tolist()]
-        stops = (ends[min(words, len(parts)) - 1 :] - 1).tolist()
-        shingles = (joined[a:b] for a, b in zip(starts, stops, strict=True))
-    else:
-        shingles = iter(parts)
-    ones = np.zeros(64, np.int64)
-    digest = xxhash.xxh64_intdigest
-    for begin in range(0, count, SHINGLE_BLOCK):
-        n = min(SHINGLE_BLOCK, count - begin)
-        hashes = np.fromiter((digest(next(shingles), seed) for _ in range(n)), np.uint64, n)
-        ones += _bit_counts(hashes)
-    bits = (ones * 2 > count).astype(np.uint8)
-    return int(np.packbits(bits, bitorder="little").view(np.int64)[0])
-
-
-def _bit_counts(hashes: np.ndarray) -> np.ndarray:
-    """How many of the hashes have each bit set, counted for eight bits at once in bytes."""
-    total = np.zeros(64, np.int64)
-    for begin in range(0, len(hashes), 255):
-        part = hashes[begin : begin + 255]
-        lanes = [int(((part >> np.uint64(k)) & np.uint64(0x0101010101010101)).sum()) for k in range(8)]
-        total += np.array([[(lane >> (8 * byte)) & 255 for lane in lanes] for byte in range(8)]).ravel()
-    return total
+    words = min(words, len(parts))
+    shingles = map(b" ".join, zip(*(parts[k:] for k in range(words)), strict=False))
+    ones, digest = np.zeros(64, np.int64), xxhash.xxh64_intdigest
+    while hashes := [digest(shingle, seed) for shingle in islice(shingles, SHINGLE_BLOCK)]:
+        octets = np.array(hashes, np.uint64).view(np.uint8).reshape(-1, 8)
+        ones += np.unpackbits(octets, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    majority = ones * 2 > len(parts) - words + 1
+    return int(np.packbits(majority, bitorder="little").view(np.int64)[0])
 
 
 def fingerprint(text: Column, words: int = 4, seed: int = 42) -> Column:
