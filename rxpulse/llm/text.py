@@ -46,9 +46,13 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 def shingle_hashes(words: Column, length: int) -> Column:
     """Hash of each run of ``length`` neighbouring words, in order; shorter texts have none."""
-    last = F.size(words) - length
-    hashes = F.transform(
-        F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-        lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(length)]),
-    )
-    return F.when(last >= 0, hashes).otherwise(F.array().cast("array<bigint>"))
+
+    def hashes(held: Column) -> Column:
+        last = F.size(held) - length
+        each = F.transform(
+            F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
+            lambda i: F.xxhash64(*[F.get(held, i + k) for k in range(length)]),
+        )
+        return F.when(last >= 0, each).otherwise(F.array().cast("array<bigint>"))
+
+    return bind(words, hashes)
