@@ -193,7 +193,7 @@ def near_duplicate_groups(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     """
     prints = prints.withColumn("code", F.coalesce("code", F.lit(0).cast("long")))
     distinct = written(prints.groupBy("code").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("n")), "simhash-codes")
-    labels = connect(close_links(distinct, max_bits))
+    labels = connect(close_links(distinct.where("id is not null"), max_bits))
     groups = (
         join_labels(distinct, labels, "id")
         .where("n > 1 or label != id")
