@@ -10,9 +10,11 @@ that switch between languages are judged by all of their words.
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,7 +33,8 @@ def word_features(word: str) -> list[str]:
     """Affixes of one to three characters, and the trigrams of the bounded word."""
     w = word.lower()[:24]
     bounded = f"^{w}$"
-    return [*("<" + w[:n] for n in (1, 2, 3)), *(">" + w[-n:] for n in (1, 2, 3)), *{bounded[i : i + 3] for i in range(len(bounded) - 2)}]
+    affixes = ["<" + w[:1], "<" + w[:2], "<" + w[:3], ">" + w[-1:], ">" + w[-2:], ">" + w[-3:]]
+    return affixes + [bounded[i : i + 3] for i in range(len(w))]
 
 
 def split_sequences(text: str) -> list[list[str]]:
@@ -70,17 +73,22 @@ class Batch:
 
 @dataclass
 class LanguageModel:
+    """Weights by feature and by lexicon word (their last rows, of zeros, are for unknown ones), and transitions."""
+
     labels: list[str]
-    weights: dict[str, np.ndarray]
-    lexicon: dict[str, np.ndarray]
+    features: dict[str, int]
+    weights: np.ndarray
+    lexicon: dict[str, int]
+    lexicon_weights: np.ndarray
     switch: np.ndarray
 
-    def scores(self, word: str) -> np.ndarray:
-        total = self.lexicon.get(word.lower(), np.zeros(len(self.labels))).copy()
-        for feature in word_features(word):
-            if (weight := self.weights.get(feature)) is not None:
-                total += weight
-        return total
+    def scores(self, words: list[str]) -> np.ndarray:
+        """Each word's score for each label, without its neighbours."""
+        known, unknown = self.features.get, len(self.features)
+        used = [[known(f, unknown) for f in word_features(w)] for w in words]
+        first = np.cumsum([0, *map(len, used)])[:-1]
+        total = np.add.reduceat(self.weights[np.fromiter(chain.from_iterable(used), np.int64)], first, axis=0)
+        return total + self.lexicon_weights[[self.lexicon.get(w.lower(), len(self.lexicon)) for w in words]]
 
 
 def code_switched(sequences: list[tuple[list[str], int]], rng: np.random.Generator) -> list[tuple[list[str], np.ndarray]]:
@@ -109,7 +117,8 @@ def train(texts: list[tuple[str, str]], max_words: int = 60_000, rounds: int = 2
             chosen.append((words, label))
             counts[label].update(w.lower() for w in words)
     if not chosen:
-        return LanguageModel(labels, {}, {}, np.zeros((len(labels),) * 2))
+        none = np.zeros((1, len(labels)))
+        return LanguageModel(labels, {}, none, {}, none, np.zeros((len(labels),) * 2))
     sequences = code_switched(chosen, rng)
     known = sorted({w for c in counts for w, _ in c.most_common(LEXICON_WORDS)})
     vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for words, _ in sequences for w in words))}
@@ -139,48 +148,66 @@ def train(texts: list[tuple[str, str]], max_words: int = 60_000, rounds: int = 2
             slope -= 0.01 * p
             square += slope**2
             p += 0.3 * slope / np.sqrt(square)
-    return LanguageModel(labels, dict(zip(names, params[0], strict=True)), dict(zip(known, params[1], strict=False)), params[2])
+    return LanguageModel(labels, names, np.r_[params[0], np.zeros((1, len(labels)))], lexicon, params[1], params[2])
 
 
 class Labeller:
     """Applies a model to texts, remembering the scores of words."""
 
     def __init__(self, model: LanguageModel) -> None:
-        self.model, self.memo, self.table, self.letters = model, {}, [], []
+        self.model = model
+        self.forget()
+
+    def forget(self) -> None:
+        self.memo: dict[str, int] = {}
+        self.table, self.letters = np.zeros((0, len(self.model.labels))), np.zeros(0, np.int64)
+
+    def learn(self, words: list[str]) -> None:
+        self.memo.update(zip(words, range(len(self.memo), len(self.memo) + len(words)), strict=True))
+        self.table = np.r_[self.table, self.model.scores(words)]
+        self.letters = np.r_[self.letters, [len(w) if w.isalpha() else sum(map(str.isalpha, w)) for w in words]]
 
     def document_shares(self, texts: list[str | None]) -> np.ndarray:
         """Share of each text's letters that each language has; rows of texts without letters are zero."""
         if len(self.memo) > WORD_MEMO:
-            self.memo, self.table, self.letters = {}, [], []
-        memo, lengths, owners, words = self.memo, [], [], []
-        for i, text in enumerate(texts):
-            for sequence in split_sequences(text or ""):
-                for word in sequence:
-                    if word not in memo:
-                        memo[word] = len(self.table)
-                        self.table.append(self.model.scores(word))
-                        self.letters.append(sum(map(str.isalpha, word)))
-                words += map(memo.__getitem__, sequence)
-                lengths.append(len(sequence))
-                owners.append(i)
+            self.forget()
+        sequences = [split_sequences(text or "") for text in texts]
+        if new := list({w for held in sequences for words in held for w in words if w not in self.memo}):
+            self.learn(new)
+        lengths = [len(words) for held in sequences for words in held]
+        owners = [i for i, held in enumerate(sequences) for _ in held]
+        words = [self.memo[w] for held in sequences for words in held for w in words]
         shares = np.zeros((len(texts), len(self.model.labels)))
         if not words:
             return shares
         at, lengths = np.array(words), np.array(lengths)
-        found, _ = Batch(lengths).marginals(np.array(self.table)[at], self.model.switch)
-        weighted, document = found * np.array(self.letters)[at, None], np.repeat(owners, lengths)
+        found, _ = Batch(lengths).marginals(self.table[at], self.model.switch)
+        weighted, document = found * self.letters[at, None], np.repeat(owners, lengths)
         for k in range(shares.shape[1]):
             shares[:, k] = np.bincount(document, weighted[:, k], len(texts))
         total = shares.sum(axis=1, keepdims=True)
         return np.divide(shares, total, out=shares, where=total > 0)
 
 
+#: The last labeller of this Python worker, by its model's name, so that tasks share the words it remembers.
+LABELLERS: dict[str, Labeller] = {}
+
+
+def shared_labeller(name: str, model: LanguageModel) -> Labeller:
+    if name not in LABELLERS:
+        LABELLERS.clear()
+        LABELLERS[name] = Labeller(model)
+    return LABELLERS[name]
+
+
 def language_of(text: Column, model: LanguageModel, part: int = 500) -> Column:
     """``lang`` and ``score`` (its share of the letters) of a text; ``und`` and 0 for texts without letters."""
 
+    name = uuid.uuid4().hex
+
     @F.pandas_udf("lang string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        labeller, names = Labeller(model), np.array([*model.labels, "und"], dtype=object)
+        labeller, names = shared_labeller(name, model), np.array([*model.labels, "und"], dtype=object)
         for texts in batches:
             held = texts.tolist()
             shares = [labeller.document_shares(held[i : i + part]) for i in range(0, len(held), part)]
