@@ -30,8 +30,10 @@ from rxpulse.llm.text import read_documents
 UNIT = re.compile(r"\s*\S+|\s+")
 #: White space that tokenizers and Python may class differently; such texts are encoded as they are.
 RARE_SPACE = re.compile(r"[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u2060\u3000\ufeff]")
-UNIT_MEMO = 1_000_000
+UNIT_MEMO = 500_000
 UNIT_CHARS = 40
+#: Texts whose units are held at once.
+PART = 250
 #: Characters at the end of a chunk whose pieces may change when more text follows: the longest added token and a look-ahead.
 MARGIN = 64
 
@@ -140,7 +142,8 @@ def token_count(text: Column, tokenizer_path: str, huge_chars: int = 50_000, ove
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = shared_counter(tokenizer_path, huge_chars, overlap_chars)
         for texts in batches:
-            yield pd.Series(counter.count(texts.tolist()), dtype="int64")
+            parts = (texts.iloc[i : i + PART].tolist() for i in range(0, len(texts), PART))
+            yield pd.Series([n for part in parts for n in counter.count(part)], dtype="int64")
 
     return count(text)
 
