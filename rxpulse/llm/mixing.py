@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rxpulse.llm.text import count_words, read_documents, written
 
 #: Rank intervals per source whose sizes are added up before any ranks are sorted.
-BINS = 1 << 16
+BINS = 1 << 12
 
 
 def source_targets(sized: DataFrame, weights: tuple[float, ...], max_copies: int) -> DataFrame:
