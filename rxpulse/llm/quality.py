@@ -182,7 +182,7 @@ def judge_documents(documents: DataFrame, rules: QualityRules = QualityRules())
     distances = [
         sum((divergence(F.get("bins", k) / F.col("word_chars"), F.lit(float(row.q[k]))) for k in width), F.lit(0.0)) for row in classes
     ]
-    nearest = F.when(F.col("word_chars") > 0, F.sqrt(F.greatest(F.least(*distances, F.lit(1.0)), F.lit(0.0)))).otherwise(1.0)
+    nearest = F.when(F.col("word_chars") > 0, F.sqrt(F.greatest(F.least(*distances, F.lit(1.0), F.lit(1.0)), F.lit(0.0)))).otherwise(1.0)
     failed = (F.col("n_words") < rules.min_words) | (F.col("n_repeat_words") > rules.max_repeat_share * F.col("n_words"))
     far = (F.col("class_distance") > rules.max_class_distance) | (F.col("word_distance") > rules.max_word_distance)
     return (

@@ -10,6 +10,7 @@ others ordinary. A string whose log-likelihood ratio is high is a secret too.
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ LONG_STRING = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 KINDS = [*PATTERNS, "random"]
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 CODES = 128
+#: Sightings of a character that its followers' general frequency counts as.
+BACK_OFF = 8
 
 
 def spans_of(text: Column, pattern: str, kind: int) -> Column:
@@ -74,11 +77,17 @@ def likelihood_ratios(strings: DataFrame) -> list[float]:
         counts[row.random][row.pair] = row["count"]
     if not counts[True]:
         return [0.0] * CODES**2
-    before = {label: {} for label in counts}
+    before, after = ({label: Counter() for label in counts} for _ in range(2))
     for label, seen in counts.items():
         for pair, n in seen.items():
-            before[label][pair // CODES] = before[label].get(pair // CODES, 0) + n
-    chance = lambda label, pair: (counts[label].get(pair, 0) + 0.5) / (before[label].get(pair // CODES, 0) + 32)
+            before[label][pair // CODES] += n
+            after[label][pair % CODES] += n
+
+    def chance(label: bool, pair: int) -> float:
+        """Of the second character after the first; where that is rare, of the second character anywhere."""
+        anywhere = (after[label][pair % CODES] + 0.5) / (after[label].total() + 32)
+        return (counts[label].get(pair, 0) + BACK_OFF * anywhere) / (before[label][pair // CODES] + BACK_OFF)
+
     return [math.log(chance(True, pair) / chance(False, pair)) for pair in range(CODES**2)]
 
 
