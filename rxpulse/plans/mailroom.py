@@ -15,11 +15,12 @@ import os
 import posixpath
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxpulse.config import DEFAULT, KpiSettings
-from rxpulse.session import run_folder
+from rxpulse.session import is_missing, run_folder
 from rxpulse.sources import mail
 from rxpulse.sources.tables import open_tables
 
@@ -71,7 +72,9 @@ def land_attachments(
     try:
         landed_before = spark.read.parquet(ledger_path).select("filename")
         new = firsts.join(landed_before, "filename", "left_anti")
-    except Exception:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         new = firsts
     staged = f"{landing}/_staging"
     new.withColumn("run_id", run_id).write.mode("overwrite").parquet(staged)

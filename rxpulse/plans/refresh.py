@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ from rxpulse.operators import dispensing as disp
 from rxpulse.operators import holds as hold_ops
 from rxpulse.operators import prescriptions as rx_ops
 from rxpulse.operators import stat as stat_ops
-from rxpulse.session import run_folder
+from rxpulse.session import is_missing, run_folder
 from rxpulse.sources.tables import ReportTables, open_tables
 
 G = ["site", "month"]
@@ -76,7 +77,9 @@ class Store:
     def _read_raw(self, domain: str, table: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path(domain, table))
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             return None
 
     def write(self, domain: str, table: str, df: DataFrame, run_id: str) -> None:
@@ -94,6 +97,9 @@ class Store:
     def table(self, domain: str, table: str) -> DataFrame | None:
         """A stored table; detail rows only where they belong to the summary's run of their partition."""
         df = self._read_raw(domain, table)
+        if df is None and table == "summary":
+            kinds = {name: "double" if isinstance(gap, float) else "bigint" for name, gap in SUMMARY_COLUMNS[domain].items()}
+            return self.spark.createDataFrame([], ", ".join(f"{c} {k}" for c, k in {"site": "string", "month": "string", **kinds}.items()))
         if df is None or table == "summary":
             return df.drop("run_id") if df is not None else None
         summary = self.summary(domain)

@@ -15,6 +15,7 @@ import tempfile
 import uuid
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,6 +83,18 @@ def stage_together(frames: dict[str, DataFrame], purpose: str) -> dict[str, Data
     }
 
 
+def stage_once(df: DataFrame, purpose: str) -> DataFrame:
+    """The same rows read back from a table in the shared folder: computed once, and of a size Spark knows when it plans."""
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been stored yet; any other error is a fault."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def run_folder(spark: SparkSession, purpose: str, base: str | None = None) -> str:
     """A fresh folder for one run of a job, under ``base`` or the checkpoint folder."""
     root = (base or checkpoint_root(spark)).rstrip("/")

@@ -73,20 +73,6 @@ def conform_columns(df: DataFrame, domain: str) -> DataFrame:
     )
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than task slots.
-
-    Report parsing is CPU-bound (text dates, durations, keys). A landing that
-    arrives as one big unsplittable file would otherwise be parsed by a single
-    task. On a cluster reading many files the scan already has more partitions
-    than slots and this is a no-op, so no extra shuffle is added at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < slots:
-        return df.repartition(slots)
-    return df
-
-
 @dataclass
 class ReportTables:
     """Lazy access to the tables of one data folder (``<folder>/<name>.parquet``)."""
@@ -98,8 +84,7 @@ class ReportTables:
         return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
 
     def report(self, domain: str) -> DataFrame:
-        df = spread_scan(self.read(DOMAIN_TABLES[domain]))
-        df = conform_columns(df, domain)
+        df = conform_columns(self.read(DOMAIN_TABLES[domain]), domain)
         if domain == "rx" and "medication_type" not in df.columns:
             df = df.withColumn("medication_type", F.lit(None).cast("string"))
         return df

@@ -14,6 +14,7 @@ batch landing over all messages, whatever the batching. The workbook file is
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rxpulse.config import DEFAULT, KpiSettings
 from rxpulse.plans.mailroom import _file_writer, _uri
 from rxpulse.sources import mail
+from rxpulse.session import is_missing
 
 BUCKETS = 64
 
@@ -39,7 +41,9 @@ def _process_batch(spark: SparkSession, blobs: DataFrame, landing: str, settings
         try:
             state = spark.read.parquet(state_path)
             touched = state.join(firsts.select("bucket").distinct(), "bucket", "left_semi")
-        except Exception:
+        except AnalysisException as error:
+            if not is_missing(error):
+                raise
             state, touched = None, None
         merged_input = firsts if touched is None else touched.unionByName(firsts)
         order = F.struct("received_at", "message_id", "path")

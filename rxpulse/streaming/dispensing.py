@@ -84,4 +84,5 @@ def start_dispensing_stream(
 
 
 def stored_summary(spark: SparkSession, store_root: str) -> DataFrame:
-    return Store(spark, store_root).table("dispensing", "summary")
+    summary = Store(spark, store_root).table("dispensing", "summary")
+    return summary.select(*G, *[c for c in summary.columns if c not in G])

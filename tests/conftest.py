@@ -1,30 +1,13 @@
-"""Shared fixtures: one local Spark session, the test-data folders and a DuckDB oracle runner."""
+"""Shared fixtures: one local Spark session and the test-data folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-REPORT_TABLES = (
-    "dispense_rows",
-    "stat_orders",
-    "hold_rows",
-    "rx_items",
-    "stock_levels",
-    "med_map",
-    "physician_rules",
-    "staff_directory",
-    "manual_evals",
-    "staff_activity",
-    "mail_messages",
-    "mail_blobs",
-)
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -74,43 +57,3 @@ def spark():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="rxpulse-case-")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for name in REPORT_TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=repr)
-
-
-def sql_rows(folder: str, sql: str, columns: list[str]) -> list[tuple]:
-    con = duck(folder)
-    got = con.execute(f"SELECT {', '.join(columns)} FROM ({sql}) q").fetchall()
-    return sorted((tuple(_norm(v) for v in r) for r in got), key=repr)
-
-
-def assert_same(spark_df, folder: str, sql: str):
-    cols = spark_df.columns
-    left = rows_of(spark_df)
-    right = sql_rows(folder, sql, cols)
-    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs sql {len(right)}"
-    diff = [(a, b) for a, b in zip(left, right) if a != b]
-    assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import rows_of
+from helpers import rows_of
 from rxpulse.operators import prescriptions as rx
 from rxpulse.sources.lookups import read_lookup_csv
 

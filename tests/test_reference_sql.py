@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same
+from helpers import assert_same
 from rxpulse.operators import cleaning, dispensing, holds, prescriptions, stat
 from rxpulse.plans import kpis
 
