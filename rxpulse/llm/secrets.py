@@ -24,8 +24,8 @@ LONG_STRING = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 KINDS = [*PATTERNS, "random"]
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 CODES = 128
-#: Sightings of a character that its followers' general frequency counts as.
-BACK_OFF = 8
+#: Sightings of a character that the general frequency of its followers counts as; high enough that a lone secret among the ordinary strings does not vouch for itself.
+BACK_OFF = 200
 
 
 def spans_of(text: Column, pattern: str, kind: int) -> Column:
