@@ -22,11 +22,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rxpulse.llm.text import read_documents, written
+from rxpulse.llm.text import bind, read_documents, written
 
+RUN_COLUMNS = ["doc_id", "body", "first", "lines", "name", "again"]
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -63,36 +64,33 @@ def named_runs(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 def repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
-    """``doc_id`` and its ``runs`` (first line, lines) that repeat a run of an earlier document or line.
+    """``doc_id``, ``body`` (hash of the text) and the ``runs`` (first line, lines) that repeat earlier text.
 
-    Documents are ordered by ``doc_id``. Null and short texts have no runs, and
-    documents without repeats have no row. Rows with an equal ``doc_id`` should
-    be made distinct first, as their lines cannot be told apart.
+    Documents are ordered by ``doc_id``; a run counts as repeated if a document
+    with a smaller id holds it, or the same text at an earlier line. Different
+    texts under one ``doc_id`` don't repeat each other. Null ids, null texts
+    and short texts have no runs, and texts without repeats have no row.
     """
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [[np.empty(0, np.int64)] for _ in range(4)]
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                first, length, names = named_runs(text.as_py() or "", min_words)
-                for column, values in zip(rows, (np.full(len(first), doc or 0), first, length, names.view(np.int64)), strict=True):
-                    column.append(values)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).astype(np.int64)) for c in rows], ["doc_id", "first", "lines", "name"])
-
-    runs = written(
-        documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(name, "doc_id long, first long, lines long, name long"),
-        "line-runs",
-    )
-    originals = (
-        runs.groupBy("name", "lines")
-        .agg(F.min(F.struct("doc_id", "first")).alias("original"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1")
-        .select("name", "lines", "original")
-    )
+            docs, bodies = batch.column(0).to_pylist(), batch.column(2).to_pylist()
+            rows = []
+            for doc, text, body in zip(docs, batch.column(1), bodies, strict=True):
+                first, length, names = named_runs(text.as_py(), min_words)
+                again = np.ones(len(first), np.int64)
+                again[np.unique(names, return_index=True)[1]] = 0
+                rows.append(np.stack([np.full(len(first), doc), np.full(len(first), body), first, length, names.view(np.int64), again]))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(rows, axis=1)], RUN_COLUMNS)
+
+    texts = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text")).where("doc_id is not null and text is not null")
+    runs = written(texts.mapInArrow(name, ", ".join(f"{c} long" for c in RUN_COLUMNS)), "line-runs")
+    originals = runs.groupBy("name", "lines").agg(F.min("doc_id").alias("original"), F.count(F.lit(1)).alias("n")).where("n > 1")
     return (
         runs.join(originals, ["name", "lines"])
-        .where(F.struct("doc_id", "first") > F.col("original"))
-        .groupBy("doc_id")
+        .where("again = 1 or doc_id > original")
+        .groupBy("doc_id", "body")
         .agg(F.sort_array(F.collect_set(F.struct("first", "lines"))).alias("runs"))
     )
 
@@ -105,20 +103,21 @@ def drop_repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
     columns = [F.col(f"`{c}`") for c in documents.columns if c.lower() != "removed_lines"]
     runs = repeated_runs(documents, min_words).select(
         F.col("doc_id").alias("_run_doc"),
-        F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["first"], r["first"] + r["lines"] - 1)))).alias("removed_lines"),
-    )
-    joined = documents.select(*columns).join(runs, F.col("doc_id") == F.col("_run_doc"), "left").drop("_run_doc")
-    gone = F.array_sort(F.col("removed_lines"))
-    lines = F.split("text", "\n")
-    # A run of removed lines is marked in one pass over the lines, through a map-free positional mask.
-    mask = F.array_except(F.sequence(F.lit(0).cast("long"), F.size(lines).cast("long") - 1), gone)
-    kept = F.array_join(F.transform(mask, lambda i: F.get(F.col("_lines"), i.cast("int"))), "\n")
-    return (
-        joined.withColumn("_lines", lines)
-        .withColumn("text", F.when(F.size("removed_lines") > 0, kept).otherwise(F.col("text")))
-        .withColumn("removed_lines", F.coalesce(gone, F.array().cast("array<bigint>")))
-        .drop("_lines")
+        F.col("body").alias("_run_body"),
+        F.array_sort(
+            F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["first"], r["first"] + r["lines"] - 1))))
+        ).alias("removed_lines"),
     )
+    same_text = (F.col("doc_id") == F.col("_run_doc")) & (F.xxhash64("text") == F.col("_run_body"))
+    joined = documents.select(*columns).join(runs, same_text, "left").drop("_run_doc", "_run_body")
+
+    def without_removed(lines: Column) -> Column:
+        numbers = F.sequence(F.lit(0).cast("long"), F.size(lines).cast("long") - 1)
+        return F.array_join(F.transform(F.array_except(numbers, F.col("removed_lines")), lambda i: F.get(lines, i.cast("int"))), "\n")
+
+    return joined.withColumn(
+        "text", F.when(F.size("removed_lines") > 0, bind(F.split("text", "\n"), without_removed)).otherwise(F.col("text"))
+    ).withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<bigint>")))
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

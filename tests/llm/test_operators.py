@@ -79,6 +79,16 @@ def test_repeated_line_runs_equal_brute_force(spark):
     assert all(got[d].text == "\n".join(x for i, x in enumerate(t.split("\n")) if i not in removed[d]) for d, t in docs if t is not None)
 
 
+def test_texts_that_share_an_id_keep_their_lines(spark):
+    passage = "one two three four\nfive six seven"
+    docs = [(1, passage), (1, passage), (1, passage + "\nend"), (2, "start\n" + passage), (None, passage), (3, passage + "\n" + passage)]
+    got = line_runs.drop_repeated_runs(frame(spark, docs).withColumn("removed_lines", F.lit("old")), 7)
+    assert sorted((r.doc_id or 0, r.text) for r in got.collect()) == sorted(
+        [(0, passage), (1, passage), (1, passage), (1, passage + "\nend"), (2, "start"), (3, "")]
+    )
+    assert line_runs.drop_repeated_runs(frame(spark, []), 7).count() == 0
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(4)
     rows = [(i, rng.choice(["a", "a", "a", "b", None]), rng.randint(0, 90), 1.0) for i in range(4000)]
