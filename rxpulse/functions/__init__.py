@@ -4,7 +4,7 @@ from rxpulse.functions.counting import approx_distinct_with_null, count_true, di
 from rxpulse.functions.dates import event_date, event_month, month_of_timestamp, with_event_month
 from rxpulse.functions.durations import duration_minutes, usable_minutes
 from rxpulse.functions.rounding import r1, r1_scaled
-from rxpulse.functions.text import is_dispensed, normalize_key, strip_ws
+from rxpulse.functions.text import is_dispensed, normalize_key, read_number, strip_ws
 
 __all__ = [
     "approx_distinct_with_null",
@@ -17,6 +17,7 @@ __all__ = [
     "normalize_key",
     "r1",
     "r1_scaled",
+    "read_number",
     "strip_ws",
     "usable_minutes",
     "with_event_month",

@@ -11,9 +11,14 @@ def distinct_with_null(c: Column) -> Column:
     return (F.count_distinct(c) + F.max(F.when(c.isNull(), 1).otherwise(0))).cast("bigint")
 
 
-def approx_distinct_with_null(c: Column, rsd: float) -> Column:
-    """HyperLogLog++ estimate of distinct values, a null counting as one value."""
-    return (F.approx_count_distinct(c, rsd) + F.max(F.when(c.isNull(), 1).otherwise(0))).cast("bigint")
+def approx_distinct_with_null(c: Column, log_size: int = 14) -> Column:
+    """Distinct values by a theta sketch, a null counting as one value.
+
+    Counts up to ``2 ** log_size`` are exact; beyond, the standard error is
+    under 1%. The leading letter lets the sketch count empty text as a value.
+    """
+    sketch = F.theta_sketch_agg(F.concat(F.lit("v"), c.cast("string")), log_size)
+    return (F.theta_sketch_estimate(sketch) + F.max(F.when(c.isNull(), 1).otherwise(0))).cast("bigint")
 
 
 def count_true(c: Column) -> Column:

@@ -7,9 +7,11 @@ Exports hold the duration in whatever form the spreadsheet cell had;
   already minutes;
 * ``time``: ``H:MM:SS`` as minutes since midnight;
 * ``interval``: ``N days HH:MM:SS`` as total minutes;
-* ``text``: ``[N day(s) ]H:MM[:SS[.f]]`` with minutes not limited to 59
-  (``1:75`` is 135), else a plain number taken as minutes unscaled.
+* ``text``: a clock time, with or without days before it, whose minutes are
+  not limited to 59 (``1:75`` is 135), else a plain number taken as minutes.
 
+All but numbers are read in two steps: the words before the last one hold the
+days, the last one holds the clock time, and each piece is cast on its own.
 Null, non-finite and negative results are unusable; zero is kept.
 """
 
@@ -18,47 +20,44 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rxpulse.functions.text import strip_ws
+from rxpulse.functions.text import read_number, strip_ws
 
-CLOCK = r"^(\d{1,2}):(\d{2})(?::(\d{2}(?:\.\d+)?))?$"
-INTERVAL = r"^(\d+)\s+days?\s+(\d{1,2}):(\d{2}):(\d{2}(?:\.\d+)?)$"
-TEXT_DURATION = r"^(?:(\d+)\s+days?\s+)?(\d{1,2}):(\d{2})(?::(\d{2}(?:\.\d+)?))?$"
 
+def _digits(piece: Column, least: int, most: int) -> Column:
+    """The piece as a number if it has only digits, and as many as allowed."""
+    plain = (F.translate(piece, "0123456789", "") == "") & F.length(piece).between(least, most)
+    return F.when(plain, piece.try_cast("long"))
 
-def _num(s: Column, pattern: str, idx: int, kind: str = "long") -> Column:
-    return F.coalesce(F.regexp_extract(s, pattern, idx).try_cast(kind), F.lit(0).cast(kind))
+
+def _days(words: Column) -> Column:
+    """Days named before the clock time: 0 where it stands alone, null where other words do."""
+    named = (F.size(words) == 3) & F.get(words, F.lit(1)).isin("day", "days")
+    return F.when(F.size(words) == 1, F.lit(0)).when(named, _digits(F.get(words, F.lit(0)), 1, 9))
+
+
+def _seconds(piece: Column) -> Column:
+    """Seconds with two whole digits and any fraction; 0 where the clock time has none."""
+    fraction = F.split(piece, r"\.", 2)
+    fits = _digits(fraction[0], 2, 2).isNotNull() & ((F.size(fraction) == 1) | _digits(F.get(fraction, F.lit(1)), 1, 18).isNotNull())
+    return F.when(piece.isNull(), F.lit(0.0)).when(fits, piece.try_cast("double"))
 
 
 def duration_minutes(duration: Column, kind: Column) -> Column:
     """Minutes as a double, or null when the cell holds no usable duration."""
     s = strip_ws(duration)
     k = F.lower(strip_ws(kind))
-    number = s.try_cast("double")
-    from_number = F.when((number >= 0) & (number < 1), number * F.lit(1440.0)).otherwise(number)
-    from_clock = F.when(
-        s.rlike(CLOCK),
-        (_num(s, CLOCK, 1) * 60 + _num(s, CLOCK, 2)).cast("double") + _num(s, CLOCK, 3, "double") / F.lit(60.0),
-    )
-    from_interval = F.when(
-        s.rlike(INTERVAL),
-        (
-            (_num(s, INTERVAL, 1) * 86400 + _num(s, INTERVAL, 2) * 3600 + _num(s, INTERVAL, 3) * 60).cast("double")
-            + _num(s, INTERVAL, 4, "double")
-        )
-        / F.lit(60.0),
-    )
-    from_text = F.when(
-        s.rlike(TEXT_DURATION),
-        ((_num(s, TEXT_DURATION, 1) * 24 + _num(s, TEXT_DURATION, 2)) * 60 + _num(s, TEXT_DURATION, 3)).cast("double")
-        + _num(s, TEXT_DURATION, 4, "double") / F.lit(60.0),
-    ).otherwise(number)
-    minutes = (
-        F.when(k == "number", from_number)
-        .when(k == "time", from_clock)
-        .when(k == "interval", from_interval)
-        .when(k == "text", from_text)
+    number = read_number(s)
+    words = F.split(s, r"\s+")
+    clock = F.split(F.element_at(words, -1), ":")
+    days, seconds = _days(words), _seconds(F.get(clock, F.lit(2)))
+    whole = days * 1440 + _digits(clock[0], 1, 2) * 60 + _digits(F.get(clock, F.lit(1)), 2, 2)
+    minutes = F.when(F.size(clock) <= 3, whole.cast("double") + seconds / 60.0)
+    return (
+        F.when(k == "number", F.when((number >= 0) & (number < 1), number * 1440.0).otherwise(number))
+        .when(k == "time", F.when(F.size(words) == 1, minutes))
+        .when(k == "interval", F.when((F.size(words) == 3) & (F.size(clock) == 3), ((whole * 60).cast("double") + seconds) / 60.0))
+        .when(k == "text", F.coalesce(minutes, number))
     )
-    return minutes
 
 
 _MAX_DOUBLE = 1.7976931348623157e308

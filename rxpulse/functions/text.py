@@ -42,6 +42,15 @@ def strip_ws(c: Column) -> Column:
     return F.btrim(c, F.lit(WHITE_SPACE_CHARS))
 
 
+def read_number(c: Column) -> Column:
+    """Text as a double, null where it is no number.
+
+    A cast also accepts Java's number suffixes and hexadecimal notation, so
+    ``12d`` would read as 12; cells with such letters are no numbers here.
+    """
+    return F.when(~c.rlike("[dDfFxX]"), c.try_cast("double"))
+
+
 def is_dispensed(status: Column) -> Column:
     """A status counts as dispensed when it contains DISPENSED and not NOT (case-insensitive).
 

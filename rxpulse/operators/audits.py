@@ -24,6 +24,7 @@ from rxpulse.functions import (
     event_month,
     is_dispensed,
     normalize_key,
+    read_number,
     strip_ws,
     usable_minutes,
 )
@@ -191,7 +192,7 @@ def stock_quantity_issues(stock: DataFrame) -> DataFrame:
     code = strip_ws(F.col("code"))
 
     def parsed(c: str):
-        return strip_ws(F.col(c)).try_cast("double")
+        return read_number(strip_ws(F.col(c)))
 
     def finite(c: str):
         v = parsed(c)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxpulse.config import DEFAULT, KpiSettings
-from rxpulse.functions import approx_distinct_with_null, distinct_with_null
+from rxpulse.functions import approx_distinct_with_null
 
 G = ("site", "month")
 
@@ -145,39 +145,10 @@ def rx_per_thousand(rx: DataFrame, dispensing: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_counts(
-    rows: DataFrame, patient: str, order: str, domain: str, rsd: float = 0.01, exact_below: int = 200
-) -> DataFrame:
-    """HyperLogLog++ distinct patients and orders per (site, month), exact for small groups.
-
-    The sketch (rsd 1%) is merged map-side, so ids are never shuffled for big
-    groups. Linear counting is not exact for tiny cardinalities, so groups
-    whose estimate is under ``exact_below`` are recounted exactly from their
-    rows only; their distinct ids are few by definition, so that shuffle is
-    small.
-    """
-    est = rows.groupBy(*G).agg(
-        approx_distinct_with_null(F.col(patient), rsd).alias("patients_est"),
-        approx_distinct_with_null(F.col(order), rsd).alias("orders_est"),
-    )
-    small = est.where((F.col("patients_est") < exact_below) | (F.col("orders_est") < exact_below)).select(*G)
-    exact = (
-        rows.join(small, list(G), "left_semi")
-        .groupBy(*G)
-        .agg(
-            distinct_with_null(F.col(patient)).alias("patients_exact"),
-            distinct_with_null(F.col(order)).alias("orders_exact"),
-        )
-    )
-    out = est.join(exact, list(G), "left")
-
-    def pick(estimate: str, exact_count: str) -> F.Column:
-        small_group = F.col(estimate) < exact_below
-        return F.when(small_group, F.coalesce(F.col(exact_count), F.col(estimate))).otherwise(F.col(estimate))
-
-    return out.select(
-        F.lit(domain).alias("domain"),
-        *G,
-        pick("patients_est", "patients_exact").alias("patients"),
-        pick("orders_est", "orders_exact").alias("orders"),
+def approx_distinct_counts(rows: DataFrame, patient: str, order: str, domain: str) -> DataFrame:
+    """Distinct patients and orders per (site, month) in one pass of mergeable sketches, exact for small groups."""
+    return (
+        rows.groupBy(*G)
+        .agg(approx_distinct_with_null(F.col(patient)).alias("patients"), approx_distinct_with_null(F.col(order)).alias("orders"))
+        .select(F.lit(domain).alias("domain"), *G, "patients", "orders")
     )

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxpulse.config import DEFAULT, KpiSettings
-from rxpulse.functions import count_true, distinct_with_null, normalize_key, strip_ws
+from rxpulse.functions import count_true, distinct_with_null, normalize_key, read_number, strip_ws
 from rxpulse.operators.cleaning import (
     CLEAN_REPORT_ROWS_SQL,
     keep_winning_files,
@@ -70,7 +70,7 @@ def current_stock(stock: DataFrame) -> DataFrame:
     """One row per trimmed stock code, the greatest row_no winning; quantities parsed leniently."""
 
     def qty(c: str):
-        v = strip_ws(F.col(c)).try_cast("double")
+        v = read_number(strip_ws(F.col(c)))
         return F.when(F.abs(v) <= F.lit(1.7976931348623157e308), v).otherwise(F.lit(0.0))
 
     latest = (

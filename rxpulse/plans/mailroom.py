@@ -12,7 +12,6 @@ driver.
 from __future__ import annotations
 
 import os
-import posixpath
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxpulse.config import DEFAULT, KpiSettings
-from rxpulse.session import is_missing, run_folder
+from rxpulse.session import is_missing, run_folder, stage_once
 from rxpulse.sources import mail
 from rxpulse.sources.tables import open_tables
 
@@ -34,10 +33,11 @@ def attachment_inventory(spark: SparkSession, folder: str, settings: KpiSettings
     return mail.attachment_inventory(spark, t.mail_messages, t.mail_blobs)
 
 
-def _safe_name(name: str) -> str:
-    """A sender's file name reduced to a plain file name inside the landing folder."""
-    base = posixpath.basename(name.replace("\\", "/"))
-    return base if base not in ("", ".", "..") else "_unnamed"
+def file_name(name: str) -> str:
+    """A sender's file name as a plain name inside the landing folder; different names stay different."""
+    if "/" not in name and "\\" not in name:
+        return name
+    return name.replace("%", "%25").replace("/", "%2F").replace("\\", "%5C")
 
 
 def _file_writer(target: str):
@@ -50,7 +50,7 @@ def _file_writer(target: str):
             names = batch.column("filename").to_pylist()
             blobs = batch.column("content").to_pylist()
             for name, content in zip(names, blobs):
-                with filesystem.open_output_stream(f"{root}/{_safe_name(name)}") as out:
+                with filesystem.open_output_stream(f"{root}/{file_name(name)}") as out:
                     out.write(content or b"")
             yield pa.RecordBatch.from_pydict({"filename": names}, schema=pa.schema([("filename", pa.string())]))
 
@@ -61,29 +61,33 @@ def _uri(path: str) -> str:
     return path if "://" in path or path.startswith("file:") else "file://" + os.path.abspath(path)
 
 
+def write_files(landings: DataFrame, blobs: DataFrame, landing: str) -> None:
+    """Write each landed workbook under its name, from the tasks that hold its content."""
+    contents = mail.with_content(landings, blobs).select("filename", "content")
+    contents.mapInArrow(_file_writer(_uri(landing)), "filename string").write.format("noop").mode("overwrite").save()
+
+
 def land_attachments(
     spark: SparkSession, messages: DataFrame, blobs: DataFrame, landing: str, settings: KpiSettings = DEFAULT
 ) -> DataFrame:
-    """Land new workbooks into ``landing``; returns the rows landed by this run (read back from the ledger)."""
+    """Land new workbooks into ``landing``; returns the rows landed by this run with their content.
+
+    The ledger holds names and where they came from, and is written after the
+    files: a run that fails in between lands the same files again.
+    """
     ledger_path = f"{landing}/{LEDGER}"
     candidates = mail.workbook_candidates(spark, messages, settings.report_extension)
-    firsts = mail.first_landings(candidates, blobs)
-    run_id = F.lit(os.urandom(8).hex())
+    new = mail.first_landings(candidates, blobs)
     try:
-        landed_before = spark.read.parquet(ledger_path).select("filename")
-        new = firsts.join(landed_before, "filename", "left_anti")
+        new = new.join(spark.read.parquet(ledger_path).select("filename"), "filename", "left_anti")
     except AnalysisException as error:
         if not is_missing(error):
             raise
-        new = firsts
-    staged = f"{landing}/_staging"
-    new.withColumn("run_id", run_id).write.mode("overwrite").parquet(staged)
-    staged_rows = spark.read.parquet(staged)
-    written = staged_rows.select("filename", "content").mapInArrow(_file_writer(_uri(landing)), "filename string")
-    written.write.mode("overwrite").format("noop").save()
-    staged_rows.write.mode("append").parquet(ledger_path)
+    new = stage_once(new, "new-attachments")
+    write_files(new, blobs, landing)
+    new.write.mode("append").parquet(ledger_path)
     mail.candidates_without_body(candidates, blobs).write.mode("overwrite").parquet(f"{landing}/{NO_BODY}")
-    return spark.read.parquet(ledger_path).join(staged_rows.select("filename", "run_id"), ["filename", "run_id"], "left_semi")
+    return mail.with_content(new, blobs)
 
 
 def attachment_landing(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:

@@ -7,9 +7,8 @@ and a column the file lacks is null. Headers are matched like report headers, an
 ``row_no`` numbers the rows in file order, which the last-listed-row rule of
 ``current_stock`` and ``current_med_map`` needs.
 
-A missing stock file, or one under 20 bytes (a header-only or failed
-download), empties both lookups: without stock nothing can be matched. A
-missing map empties the map only.
+A missing, empty or header-only stock file empties both lookups: without stock
+nothing can be matched. A missing map empties the map only.
 
 Row numbers come from the byte offset of each split and the row's position
 inside it (``monotonically_increasing_id`` keeps the position in its lower 33
@@ -29,7 +28,6 @@ from rxpulse.sources.tables import MissingColumnError, header_key
 STOCK_REQUIRED = ("code",)
 STOCK_OPTIONAL = ("medication_name", "lc_qty", "mosool_qty", "updated_at")
 MAP_REQUIRED = ("medication", "code")
-MIN_STOCK_BYTES = 20
 
 _POSITION_BITS = 26
 
@@ -78,10 +76,11 @@ def read_lookup_csv(spark: SparkSession, stock_path: str, map_path: str) -> tupl
     stock_columns = STOCK_REQUIRED + STOCK_OPTIONAL
     empty_stock = spark.createDataFrame([], _schema(stock_columns))
     empty_map = spark.createDataFrame([], _schema(MAP_REQUIRED))
-    size = _file_size(spark, stock_path)
-    if size is None or size < MIN_STOCK_BYTES:
+    if not _file_size(spark, stock_path):
         return empty_stock, empty_map
     stock = _read(spark, stock_path, STOCK_REQUIRED, STOCK_OPTIONAL)
-    if _file_size(spark, map_path) is None:
+    if stock.isEmpty():
+        return empty_stock, empty_map
+    if not _file_size(spark, map_path):
         return stock, empty_map
     return stock, _read(spark, map_path, MAP_REQUIRED, ())

@@ -1,42 +1,53 @@
 """Report attachments in archived mail: walking part trees and decoding bodies.
 
-Each archived message carries its MIME part tree as JSON. The tree is walked
-to any depth with a recursive common table expression over Spark's VARIANT
-type, so the walk is distributed SQL with one join per tree level, not a
-driver loop. The root part is never a candidate. ``path`` is the list of
-child positions from the root; ordering paths lexicographically gives a
-depth-first walk that visits a part before its children.
+Each archived message carries its MIME part tree as JSON. The trees of all
+messages are walked together, one level at a time: a level's parts are written
+to the shared folder and their children are the next level, until no part has
+any. The number of parts and the depth have no limit, and a lost executor
+costs at most the level being written. The root part is never a candidate.
+``path`` is the list of child positions from the root; ordering paths
+lexicographically gives a depth-first walk that visits a part before its
+children.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-PART_WALK_SQL = """
-WITH RECURSIVE parts(message_id, received_at, node, path) AS (
-  SELECT message_id, received_at, p.value, array(p.pos)
-  FROM {messages}
-  LATERAL VIEW posexplode(try_cast(variant_get(try_parse_json(payload), '$.parts') AS array<variant>)) p AS pos, value
-  WHERE payload IS NOT NULL
-  UNION ALL
-  SELECT parts.message_id, parts.received_at, c.value, concat(parts.path, array(c.pos))
-  FROM parts
-  LATERAL VIEW posexplode(try_cast(variant_get(parts.node, '$.parts') AS array<variant>)) c AS pos, value
-)
-SELECT message_id, received_at, path, size(path) AS depth,
-       try_variant_get(node, '$.filename', 'string') AS filename,
-       try_variant_get(node, '$.mimeType', 'string') AS mime_type,
-       try_variant_get(node, '$.body.attachmentId', 'string') AS attachment_id,
-       try_variant_get(node, '$.body.size', 'bigint') AS size
-FROM parts
-"""
+from rxpulse.session import run_folder
+
+
+def _children(node: Column) -> Column:
+    return F.expr("try_cast(variant_get({}, '$.parts') AS array<variant>)".format(node))
 
 
 def message_parts(spark: SparkSession, messages: DataFrame) -> DataFrame:
     """Every non-root part of every message: (message_id, received_at, path, depth, filename, ...)."""
-    session = messages.sparkSession
-    return session.sql(PART_WALK_SQL, messages=messages.select("message_id", "received_at", "payload"))
+    root = run_folder(spark, "mail-parts")
+    parents = messages.select(
+        "message_id", "received_at", F.array().cast("array<int>").alias("path"), _children("try_parse_json(payload)").alias("children")
+    )
+    depth = 0
+    while True:
+        depth += 1
+        nodes = parents.select("message_id", "received_at", "path", F.posexplode("children").alias("pos", "node"))
+        level = nodes.select(
+            "message_id",
+            "received_at",
+            F.concat("path", F.array("pos")).alias("path"),
+            F.try_variant_get("node", "$.filename", "string").alias("filename"),
+            F.try_variant_get("node", "$.mimeType", "string").alias("mime_type"),
+            F.try_variant_get("node", "$.body.attachmentId", "string").alias("attachment_id"),
+            F.try_variant_get("node", "$.body.size", "bigint").alias("size"),
+            _children("node").alias("children"),
+        )
+        level.write.parquet(f"{root}/depth={depth}")
+        parents = spark.read.schema(level.schema).parquet(f"{root}/depth={depth}").where(F.size("children") > 0)
+        if parents.isEmpty():
+            break
+    parts = spark.read.schema(level.drop("children").schema.add("depth", "integer")).parquet(root)
+    return parts.select("message_id", "received_at", "path", "depth", "filename", "mime_type", "attachment_id", "size")
 
 
 def blob_keys(blobs: DataFrame) -> DataFrame:
@@ -79,20 +90,25 @@ def workbook_candidates(spark: SparkSession, messages: DataFrame, extension: str
 def first_landings(candidates: DataFrame, blobs: DataFrame) -> DataFrame:
     """Per file name, the first candidate with a body: least received_at, then message_id, then walk order.
 
-    Winners are chosen on keys only (an aggregate with partial aggregation, so a
-    name that recurs in many mails is reduced map-side); bodies are fetched
-    afterwards for the winners alone, so workbook bytes never go through the
-    ranking shuffle.
+    Only keys are read and ranked; ``with_content`` adds the bodies of those that are to land.
     """
     with_body = candidates.join(blob_keys(blobs), ["message_id", "attachment_id"], "left_semi")
-    order = F.struct("received_at", "message_id", "path")
-    winners = with_body.groupBy("filename").agg(
-        F.min_by(F.struct("message_id", "attachment_id", "received_at", "path"), order).alias("w")
-    ).select("filename", "w.*")
-    bodies = blobs.groupBy("message_id", "attachment_id").agg(F.min("data").alias("data"))
-    return winners.join(bodies, ["message_id", "attachment_id"]).select(
-        "filename", "message_id", "attachment_id", "received_at", "path", decode_url_safe_base64(F.col("data")).alias("content")
-    )
+    return earliest(with_body.select("filename", *OCCURRENCE))
+
+
+OCCURRENCE = ("received_at", "message_id", "path", "attachment_id")
+
+
+def earliest(occurrences: DataFrame) -> DataFrame:
+    """The first occurrence of every file name."""
+    return occurrences.groupBy("filename").agg(F.min(F.struct(*OCCURRENCE)).alias("w")).select("filename", "w.*")
+
+
+def with_content(landings: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Landings with their decoded ``content``; of the bodies, only theirs are read past the join."""
+    keys = ["message_id", "attachment_id"]
+    bodies = blobs.join(landings.select(*keys).distinct(), keys, "left_semi").groupBy(*keys).agg(F.min("data").alias("data"))
+    return landings.join(bodies, keys).withColumn("content", decode_url_safe_base64(F.col("data"))).drop("data")
 
 
 def candidates_without_body(candidates: DataFrame, blobs: DataFrame) -> DataFrame:

@@ -2,14 +2,12 @@
 
 Archived messages are read with Structured Streaming; bodies are looked up
 in the attachment table, which already holds every body. Each micro-batch
-finds its first occurrence of every workbook name and merges it into the
-landing state, kept per name in a Parquet table bucketed by a hash of the
-name: only buckets the batch touches are rewritten (dynamic partition
-overwrite), so a replayed batch rewrites the same buckets with the same
-result. An occurrence replaces a landed one only when it is earlier (least
-received_at, then message_id, then walk order), so the final state equals the
-batch landing over all messages, whatever the batching. The workbook file is
-(re)written only when its name's winner changes.
+finds its first occurrence of every workbook name and keeps those that come
+before all that earlier batches landed (by received_at, then message_id, then
+walk order), so the final state equals the batch landing over all messages,
+whatever the batching. These winners are recorded under the batch's number,
+without their contents, and their files are written. A replayed batch reads
+only the records of batches before it and so repeats the same writes.
 """
 
 from __future__ import annotations
@@ -20,46 +18,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rxpulse.config import DEFAULT, KpiSettings
-from rxpulse.plans.mailroom import _file_writer, _uri
-from rxpulse.sources import mail
+from rxpulse.plans.mailroom import write_files
 from rxpulse.session import is_missing
+from rxpulse.sources import mail
 
-BUCKETS = 64
+STATE = "_landed"
 
 
 def _process_batch(spark: SparkSession, blobs: DataFrame, landing: str, settings: KpiSettings):
-    state_path = f"{landing}/_state"
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        candidates = mail.workbook_candidates(spark, batch, settings.report_extension)
-        firsts = mail.first_landings(candidates, blobs).withColumn(
-            "bucket", F.pmod(F.xxhash64("filename"), F.lit(BUCKETS))
-        )
-        staged_path = f"{landing}/_batches/{batch_id}"
-        firsts.write.mode("overwrite").parquet(staged_path)
-        firsts = spark.read.parquet(staged_path)
+        firsts = mail.first_landings(mail.workbook_candidates(spark, batch, settings.report_extension), blobs)
         try:
-            state = spark.read.parquet(state_path)
-            touched = state.join(firsts.select("bucket").distinct(), "bucket", "left_semi")
+            landed = mail.earliest(spark.read.parquet(f"{landing}/{STATE}").where(F.col("batch") < batch_id))
+            before = landed.select("filename", F.struct(*mail.OCCURRENCE).alias("landed"))
+            firsts = (
+                firsts.join(before, "filename", "left")
+                .where(F.col("landed").isNull() | (F.struct(*mail.OCCURRENCE) < F.col("landed")))
+                .drop("landed")
+            )
         except AnalysisException as error:
             if not is_missing(error):
                 raise
-            state, touched = None, None
-        merged_input = firsts if touched is None else touched.unionByName(firsts)
-        order = F.struct("received_at", "message_id", "path")
-        merged = merged_input.groupBy("bucket", "filename").agg(
-            F.min_by(F.struct("message_id", "attachment_id", "received_at", "path", "content"), order).alias("w")
-        ).select("bucket", "filename", "w.*")
-        merged_path = f"{landing}/_merged/{batch_id}"
-        merged.write.mode("overwrite").parquet(merged_path)
-        merged = spark.read.parquet(merged_path)
-        changed = merged.join(firsts.select("filename", "message_id", "attachment_id"), ["filename", "message_id", "attachment_id"], "left_semi")
-        changed.select("filename", "content").mapInArrow(_file_writer(_uri(landing)), "filename string").write.format(
-            "noop"
-        ).mode("overwrite").save()
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(
-            state_path
-        )
+        recorded = f"{landing}/{STATE}/batch={batch_id}"
+        firsts.write.mode("overwrite").parquet(recorded)
+        write_files(spark.read.schema(firsts.schema).parquet(recorded), blobs, landing)
 
     return handle
 
@@ -86,5 +68,7 @@ def start_attachment_stream(
     )
 
 
-def landed_state(spark: SparkSession, landing: str) -> DataFrame:
-    return spark.read.parquet(f"{landing}/_state").select("filename", "message_id", "attachment_id", "content")
+def landed_state(spark: SparkSession, landing: str, blobs: DataFrame) -> DataFrame:
+    """Every landed workbook with its content."""
+    landed = mail.earliest(spark.read.parquet(f"{landing}/{STATE}"))
+    return mail.with_content(landed, blobs).select("filename", "message_id", "attachment_id", "content")

@@ -97,7 +97,8 @@ def test_text_durations(spark):
 
     from rxpulse.functions import duration_minutes
 
-    cases = [("1 day 02:00:00", 1560.0), ("1:75", 135.0), ("0.5", 0.5), ("100:00", None), ("1 day, 2:00:00", None)]
+    cases = [("1 day 02:00:00", 1560.0), ("1:75", 135.0), ("0.5", 0.5), ("100:00", None), ("1 day, 2:00:00", None),
+             ("2 days 1:30", 2970.0), ("0:01:30.5", 1.0 + 30.5 / 60), ("12d", None), ("7:5", None), ("1:00:00:00", None), ("", None)]
     df = spark.createDataFrame([(c, "text") for c, _ in cases], "d string, k string")
     got = [r.m for r in df.select(duration_minutes(F.col("d"), F.col("k")).alias("m")).collect()]
     assert got == [m for _, m in cases]

@@ -41,7 +41,7 @@ def test_row_numbers_follow_file_order_across_splits(spark, scratch_dir):
     assert ordered == codes
 
 
-def test_short_stock_file_empties_both_lookups(spark, scratch_dir):
+def test_stock_file_without_rows_empties_both_lookups(spark, scratch_dir):
     stock_path = f"{scratch_dir}/stock.csv"
     map_path = f"{scratch_dir}/map.csv"
     with open(stock_path, "w") as f:
@@ -52,6 +52,14 @@ def test_short_stock_file_empties_both_lookups(spark, scratch_dir):
     assert stock.count() == 0 and med_map.count() == 0
 
 
+def test_short_stock_file_is_read(spark, scratch_dir):
+    path = f"{scratch_dir}/stock.csv"
+    with open(path, "w") as f:
+        f.write("code\n0012\n")
+    stock, _ = read_lookup_csv(spark, path, f"{scratch_dir}/absent.csv")
+    assert [r.code for r in stock.collect()] == ["0012"]
+
+
 def test_missing_map_empties_only_the_map(spark, scratch_dir):
     stock_path = f"{scratch_dir}/stock.csv"
     with open(stock_path, "w") as f:
