@@ -66,8 +66,11 @@ def counted_rx(items: DataFrame, rules: DataFrame, settings: KpiSettings = DEFAU
     return keep_winning_files(attribute_rx(items, rules, settings))
 
 
-def current_stock(stock: DataFrame) -> DataFrame:
-    """One row per trimmed stock code, the greatest row_no winning; quantities parsed leniently."""
+def current_stock(stock: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per trimmed stock code, the greatest row_no winning; quantities parsed leniently.
+
+    ``by`` names columns that tell snapshots apart, each of which has its own row per code.
+    """
 
     def qty(c: str):
         v = read_number(strip_ws(F.col(c)))
@@ -76,11 +79,11 @@ def current_stock(stock: DataFrame) -> DataFrame:
     latest = (
         stock.withColumn("code", strip_ws(F.col("code")))
         .where(F.col("code").isNotNull() & (F.col("code") != ""))
-        .groupBy("code")
+        .groupBy(*by, "code")
         .agg(F.max_by(F.struct("lc_qty", "mosool_qty"), "row_no").alias("w"))
     )
     return latest.select(
-        "code", qty("w.lc_qty").alias("lc_qty"), qty("w.mosool_qty").alias("mosool_qty")
+        *by, "code", qty("w.lc_qty").alias("lc_qty"), qty("w.mosool_qty").alias("mosool_qty")
     ).withColumn("available", (F.col("lc_qty") + F.col("mosool_qty")) > 0)
 
 
@@ -93,18 +96,22 @@ def current_med_map(med_map: DataFrame) -> DataFrame:
     )
 
 
-def match_inventory(items: DataFrame, med_map: DataFrame, stock: DataFrame) -> DataFrame:
-    """Add ``code``, ``matched`` and ``available`` to every item; the row count is unchanged."""
+def match_inventory(items: DataFrame, med_map: DataFrame, stock: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``code``, ``matched`` and ``available`` to every item; the row count is unchanged.
+
+    With several snapshots in ``stock``, the columns ``by`` of an item name the one that counts for it.
+    """
     mapped = items.withColumn("med_key", normalize_key(F.col("medication"))).join(
         current_med_map(med_map), "med_key", "left"
     )
-    snapshot = current_stock(stock).select(F.col("code").alias("stock_code"), F.col("available").alias("in_stock"))
-    joined = mapped.join(snapshot, mapped["code"] == snapshot["stock_code"], "left")
+    keys = [*by, "code"]
+    snapshot = current_stock(stock, by).select(*[F.col(c).alias(f"stock_{c}") for c in keys], F.col("available").alias("in_stock"))
+    joined = mapped.join(snapshot, [mapped[c] == snapshot[f"stock_{c}"] for c in keys], "left")
     matched = F.col("code").isNotNull() & (F.col("code") != "") & F.col("stock_code").isNotNull()
     return (
         joined.withColumn("matched", F.coalesce(matched, F.lit(False)))
         .withColumn("available", F.when(F.col("matched"), F.col("in_stock")))
-        .drop("stock_code", "in_stock")
+        .drop(*[f"stock_{c}" for c in keys], "in_stock")
     )
 
 

@@ -73,6 +73,45 @@ def regular_staff_score(
     )
 
 
+def weight_faults(weights: dict[str, tuple[float, float, float]]) -> dict[str, float]:
+    """The totals of the settings that can't be applied: those with a negative weight or a total other than 100."""
+    return {name: sum(w) for name, w in weights.items() if min(w) < 0 or abs(sum(w) - 100) > 1e-9}
+
+
+def weighted_staff_scores(
+    regular: DataFrame,
+    dispensing_employees: DataFrame,
+    hold_employees: DataFrame,
+    weights: dict[str, tuple[float, float, float]],
+    settings: KpiSettings = DEFAULT,
+) -> DataFrame:
+    """Regular staff scored under each valid setting of (dispensing, hold, stat) weights.
+
+    The hold part falls from 100 to 0 as holds approach the number of orders.
+    With too few urgent orders the other two parts share the whole weight;
+    the score is null where they have none.
+    """
+    faults = weight_faults(weights)
+    valid = [F.struct(F.lit(n).alias("setting"), *[F.lit(float(x)).alias(c) for c, x in zip("dhs", w)]) for n, w in weights.items() if n not in faults]
+    chosen = F.array(*valid) if valid else F.array().cast("array<struct<setting:string,d:double,h:double,s:double>>")
+    key = [*G, "emp_key"]
+    share = F.coalesce(F.col("holds"), F.lit(0)) / F.col("orders")
+    base = F.col("d") * F.col("performance_index") + F.col("h") * F.col("hold_score")
+    return (
+        regular.join(dispensing_employees.select(*key, "orders"), key)
+        .join(hold_employees.select(*key, "holds"), key, "left")
+        .withColumn("hold_score", 100.0 * (1.0 - F.least(F.lit(1.0), share)))
+        .select("*", F.inline(chosen))
+        .withColumn(
+            "score",
+            F.when(F.col("stat_orders") >= settings.stat_min_orders, (base + F.col("s") * F.col("compliance")) / 100.0).otherwise(
+                F.try_divide(base, F.col("d") + F.col("h"))
+            ),
+        )
+        .select("setting", *key, "hold_score", "score")
+    )
+
+
 def _activity_rows(activity: DataFrame, staff: DataFrame, track: str, kinds: tuple[str, ...]) -> DataFrame:
     return (
         activity.select(

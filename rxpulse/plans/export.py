@@ -107,3 +107,24 @@ def dashboard_export(spark: SparkSession, folder: str, settings: KpiSettings = D
     store = run_monthly(spark, folder, f"{root}/store", settings)
     out = export_json(store, f"{root}/documents", settings=settings)
     return spark.read.text(out).withColumnRenamed("value", "json")
+
+
+def monthly_refresh(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT, store_root: str | None = None) -> DataFrame:
+    """Whole refresh: stores every domain, publishes the documents and returns the headline counts.
+
+    One row per (domain, site, axis month). The documents are under ``documents`` in the store's folder.
+    """
+    store = run_monthly(spark, folder, store_root or run_folder(spark, "store"), settings)
+    export_json(store, f"{store.root}/documents", settings=settings)
+    axis = store_month_axis(store)
+    primary = {"dispensing": "orders", "stat": "orders", "hold": "holds", "rx": "items"}
+    parts = [
+        densified_summary(store, d, settings, axis).select(
+            F.lit(d).alias("domain"), *G, F.col(primary[d]).cast("bigint").alias("primary")
+        )
+        for d in SUMMARY_COLUMNS
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -16,6 +16,7 @@ from rxpulse.operators import dispensing as disp
 from rxpulse.operators import holds as hold_ops
 from rxpulse.operators import prescriptions as rx_ops
 from rxpulse.operators import stat as stat_ops
+from rxpulse.operators import stock_history as history_ops
 from rxpulse.sources.tables import open_tables
 
 
@@ -142,6 +143,18 @@ def rx_availability(spark: SparkSession, folder: str, settings: KpiSettings = DE
     return rx_ops.rx_availability(matched)
 
 
+def historic_availability(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Per hospital and month: items in and out of stock by the snapshot of that month."""
+    tables = open_tables(spark, folder)
+    return history_ops.historic_availability(_rx_rows(spark, folder, settings), tables.med_map, tables.read("stock_history"))
+
+
+def stock_outages(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """When each stock code was out, and the prescriptions and patients that it was written for meanwhile."""
+    tables = open_tables(spark, folder)
+    return history_ops.stock_outages(tables.read("stock_history"), tables.rx, tables.med_map)
+
+
 def top_physicians(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Per hospital and month: the most prescribing physicians by raw name."""
     return rx_ops.top_physicians(_rx_rows(spark, folder, settings), settings)

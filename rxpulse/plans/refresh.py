@@ -70,6 +70,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.written = {}  # schemas of this run's tables: Spark stores none for a table without rows
 
     def path(self, domain: str, table: str) -> str:
         return f"{self.root}/{domain}/{table}"
@@ -83,6 +84,7 @@ class Store:
             return None
 
     def write(self, domain: str, table: str, df: DataFrame, run_id: str) -> None:
+        self.written[domain, table] = df.schema
         (
             df.withColumn("run_id", F.lit(run_id))
             .write.mode("overwrite")
@@ -100,8 +102,11 @@ class Store:
         if df is None and table == "summary":
             kinds = {name: "double" if isinstance(gap, float) else "bigint" for name, gap in SUMMARY_COLUMNS[domain].items()}
             return self.spark.createDataFrame([], ", ".join(f"{c} {k}" for c, k in {"site": "string", "month": "string", **kinds}.items()))
-        if df is None or table == "summary":
-            return df.drop("run_id") if df is not None else None
+        if df is None:
+            schema = self.written.get((domain, table))
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        if table == "summary":
+            return df.drop("run_id")
         summary = self.summary(domain)
         if summary is None:
             return None
@@ -138,7 +143,12 @@ def densified_summary(store: Store, domain: str, settings: KpiSettings = DEFAULT
 
 
 def run_dispensing(spark, tables: ReportTables, store: Store, work: str, run_id: str, settings=DEFAULT) -> None:
-    rows = disp.counted_dispensing_rows(tables.dispensing, settings)
+    merge_dispensing(spark, tables.dispensing, store, work, run_id, settings)
+
+
+def merge_dispensing(spark, reports: DataFrame, store: Store, work: str, run_id: str, settings=DEFAULT) -> None:
+    """Summary, employees and stores of the given report rows into the store; their months are replaced whole."""
+    rows = disp.counted_dispensing_rows(reports, settings)
     grain = _stage(spark, disp.dispensing_grain(rows), work, "dispensing_grain")
     summary = disp.dispensing_summary(grain)
     details = {"employees": disp.dispensing_by_employee(grain, settings), "stores": disp.dispensing_by_store(grain)}
@@ -241,20 +251,3 @@ def run_monthly(spark: SparkSession, folder: str, store_root: str, settings: Kpi
 
 def store_month_axis(store: Store) -> DataFrame:
     return calendar.month_axis([store.table(d, "summary") for d in SUMMARY_COLUMNS])
-
-
-def monthly_refresh(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT, store_root: str | None = None) -> DataFrame:
-    """Whole refresh; returns one row per (domain, site, axis month) with the domain's headline count."""
-    store = run_monthly(spark, folder, store_root or run_folder(spark, "store"), settings)
-    axis = store_month_axis(store)
-    primary = {"dispensing": "orders", "stat": "orders", "hold": "holds", "rx": "items"}
-    parts = [
-        densified_summary(store, d, settings, axis).select(
-            F.lit(d).alias("domain"), *G, F.col(primary[d]).cast("bigint").alias("primary")
-        )
-        for d in SUMMARY_COLUMNS
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

@@ -16,7 +16,7 @@ from rxpulse.operators import holds as hold_ops
 from rxpulse.operators import prescriptions as rx_ops
 from rxpulse.operators import stat as stat_ops
 from rxpulse.plans import kpis
-from rxpulse.session import stage_together
+from rxpulse.session import run_folder, stage_together
 from rxpulse.sources.routing import route_report_files as route_files
 from rxpulse.sources.tables import open_tables
 
@@ -26,6 +26,16 @@ def _raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {"dispensing": t.dispensing, "stat": t.stat, "hold": t.hold, "rx": t.rx}
 
 
+def _kept(found: DataFrame, purpose: str, out: str | None, per_file: list[str]) -> DataFrame:
+    """Write the rows for review under ``out`` (by default a fresh folder), with their number per file, and read them back."""
+    root = out or run_folder(found.sparkSession, purpose)
+    found.write.mode("overwrite").parquet(f"{root}/rows")
+    rows = found.sparkSession.read.schema(found.schema).parquet(f"{root}/rows")
+    if per_file:
+        rows.groupBy(*per_file).count().write.mode("overwrite").parquet(f"{root}/files")
+    return rows
+
+
 def route_report_files(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Domain and hospital of every landed report file, decided by its name."""
     return route_files(list(_raw(spark, folder).values()), settings)
@@ -58,9 +68,9 @@ def employee_display_names(spark: SparkSession, folder: str, settings: KpiSettin
     )
 
 
-def duplicate_report_rows(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
-    """Report rows exported more than once within one file."""
-    return audits.duplicate_report_rows(_raw(spark, folder))
+def duplicate_report_rows(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT, out: str | None = None) -> DataFrame:
+    """Report rows exported more than once within one file; the list and its counts per file are written."""
+    return _kept(audits.duplicate_report_rows(_raw(spark, folder)), "repeated-rows", out, ["domain", "source_file"])
 
 
 def resent_files(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
@@ -73,9 +83,9 @@ def late_month_rows(spark: SparkSession, folder: str, settings: KpiSettings = DE
     return audits.late_month_rows(_raw(spark, folder))
 
 
-def report_row_quarantine(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
-    """Report rows the KPI jobs cannot use, with the reason."""
-    return audits.report_row_quarantine(_raw(spark, folder), settings)
+def report_row_quarantine(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT, out: str | None = None) -> DataFrame:
+    """Report rows the KPI jobs cannot use, with the reason, written to a quarantine table with counts per file."""
+    return _kept(audits.report_row_quarantine(_raw(spark, folder), settings), "quarantine", out, ["domain", "source_file", "reason"])
 
 
 def latest_file_per_partition(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
@@ -93,9 +103,9 @@ def latest_file_per_partition(spark: SparkSession, folder: str, settings: KpiSet
     )
 
 
-def stock_quantity_issues(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
-    """Stock snapshot rows whose code or quantities cannot be used as given."""
-    return audits.stock_quantity_issues(open_tables(spark, folder).stock_levels)
+def stock_quantity_issues(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT, out: str | None = None) -> DataFrame:
+    """Stock snapshot rows whose code or quantities cannot be used as given, written to a review table."""
+    return _kept(audits.stock_quantity_issues(open_tables(spark, folder).stock_levels), "stock-review", out, [])
 
 
 def unmapped_medications(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:

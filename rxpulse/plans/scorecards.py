@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rxpulse.config import DEFAULT, KpiSettings
@@ -10,6 +12,8 @@ from rxpulse.plans import kpis
 from rxpulse.session import run_folder
 from rxpulse.sources.tables import open_tables
 
+log = logging.getLogger(__name__)
+
 
 def staff_activity_monthly(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Movements, interventions and reviews per hospital, month, employee and kind."""
@@ -26,6 +30,25 @@ def regular_staff_score(spark: SparkSession, folder: str, settings: KpiSettings
     )
 
 
+#: Weight settings (dispensing, hold, stat) to compare; the last shows how a faulty one is reported.
+WEIGHTS = {"default": (70, 0, 30), "balanced": (50, 20, 30), "faulty": (60, 30, 20)}
+
+
+def kpi_weight_scores(
+    spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT, weights: dict[str, tuple[float, float, float]] = WEIGHTS
+) -> DataFrame:
+    """Regular staff under several weight settings; rejected settings are logged with their total."""
+    for name, total in sc.weight_faults(weights).items():
+        log.warning("weight setting %s rejected: weights must be 0 or more and total 100, not %s", name, total)
+    return sc.weighted_staff_scores(
+        regular_staff_score(spark, folder, settings),
+        kpis.dispensing_by_employee(spark, folder, settings),
+        kpis.hold_by_employee(spark, folder, settings),
+        weights,
+        settings,
+    )
+
+
 def inventory_track_score(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Inventory staff: movements indexed to the busiest inventory employee."""
     t = open_tables(spark, folder)
