@@ -22,6 +22,7 @@ the same values, so a run stopped halfway is repaired by running it again.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ from rxpulse.operators import dispensing as disp
 from rxpulse.operators import holds as hold_ops
 from rxpulse.operators import prescriptions as rx_ops
 from rxpulse.operators import stat as stat_ops
-from rxpulse.session import is_missing, run_folder
+from rxpulse.session import is_missing, run_folder, stage_once
 from rxpulse.sources.tables import ReportTables, open_tables
 
 G = ["site", "month"]
@@ -251,3 +252,33 @@ def run_monthly(spark: SparkSession, folder: str, store_root: str, settings: Kpi
 
 def store_month_axis(store: Store) -> DataFrame:
     return calendar.month_axis([store.table(d, "summary") for d in SUMMARY_COLUMNS])
+
+
+def stored_rows(store: Store) -> DataFrame:
+    """Every row of every stored table as text, with its partition; run ids are left out."""
+    parts = []
+    for domain, details in DETAIL_TABLES.items():
+        for name in ("summary", *details):
+            table = store.table(domain, name)
+            if table is not None:
+                row = F.to_json(F.struct(*sorted(table.columns)), {"ignoreNullFields": "false"})
+                parts.append(table.select(F.lit(domain).alias("domain"), *G, F.lit(name).alias("table"), row.alias("row")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def partition_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per stored partition, its rows before and how many rows of either side the other lacks."""
+    both = before.withColumn("n", F.lit(1)).unionByName(after.withColumn("n", F.lit(-1)))
+    return (
+        both.groupBy("domain", *G, "table", "row")
+        .agg(F.count_if(F.col("n") == 1).alias("stored"), F.abs(F.sum("n")).alias("changed"))
+        .groupBy("domain", *G)
+        .agg(F.sum("stored").alias("stored_rows"), F.sum("changed").alias("changed_rows"))
+    )
+
+
+def refresh_rerun_equivalence(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Whether a second refresh over the same reports changes any stored partition; a correct one changes none."""
+    root = run_folder(spark, "rerun")
+    first = stage_once(stored_rows(run_monthly(spark, folder, root, settings)), "rerun-before")
+    return partition_changes(first, stored_rows(run_monthly(spark, folder, root, settings)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rxpulse.config import DEFAULT, KpiSettings
-from rxpulse.operators import audits, calendar, lists
+from rxpulse.operators import audits, calendar, lists, suggestions
 from rxpulse.operators import cleaning as clean_ops
 from rxpulse.operators import dispensing as disp
 from rxpulse.operators import holds as hold_ops
@@ -114,6 +114,11 @@ def unmapped_medications(spark: SparkSession, folder: str, settings: KpiSettings
     return audits.unmapped_medications(t.rx, t.med_map, t.stock_levels)
 
 
+def med_map_suggestions(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Stock codes with a name like that of a medication that cannot be matched to stock."""
+    return suggestions.med_map_suggestions(unmapped_medications(spark, folder, settings), open_tables(spark, folder).stock_levels)
+
+
 def physician_name_variants(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Raw physician spellings per normalised key, with item counts and the applying rule."""
     t = open_tables(spark, folder)
