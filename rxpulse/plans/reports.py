@@ -7,16 +7,17 @@ tables and returns a lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rxpulse.config import DEFAULT, KpiSettings
-from rxpulse.operators import audits, calendar, lists, suggestions
+from rxpulse.operators import audits, calendar, lists, publication, suggestions
 from rxpulse.operators import cleaning as clean_ops
 from rxpulse.operators import dispensing as disp
 from rxpulse.operators import holds as hold_ops
 from rxpulse.operators import prescriptions as rx_ops
 from rxpulse.operators import stat as stat_ops
 from rxpulse.plans import kpis
-from rxpulse.session import run_folder, stage_together
+from rxpulse.session import run_folder, stage_once, stage_together
 from rxpulse.sources.routing import route_report_files as route_files
 from rxpulse.sources.tables import open_tables
 
@@ -218,3 +219,27 @@ def ordered_breakdown_lists(spark: SparkSession, folder: str, settings: KpiSetti
         kpis.hold_by_employee(spark, folder, settings),
         kpis.hold_reasons(spark, folder, settings),
     )
+
+
+def publication_history(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT, out: str | None = None) -> DataFrame:
+    """Every figure that one of the monthly refreshes so far first published or restated.
+
+    The figures after each run are written under ``out`` (by default a fresh
+    folder), one partition per run. A run may lack some kind of report.
+    """
+    t = open_tables(spark, folder)
+    per_file = lambda rows, *keys: publication.with_landing(rows).groupBy(*keys, "month", "source_file", "landed").agg(F.count(F.lit(1)).alias("value"))
+    landed = {
+        "orders": per_file(clean_ops.dispensing_rows(t.dispensing, settings), "site", "emp_key", "order_id").drop("value"),
+        "stat": per_file(clean_ops.stat_rows(t.stat, settings), "site"),
+        "holds": per_file(clean_ops.hold_rows(t.hold, settings), "emp_key"),
+        "rx": per_file(rx_ops.attribute_rx(clean_ops.rx_rows(t.rx, settings), t.physician_rules, settings), "site"),
+    }
+    landed = {name: stage_once(df, f"landed-{name}") for name, df in landed.items()}
+    months = {row.landed for df in landed.values() for row in df.select("landed").distinct().collect()}
+    runs = sorted(months)
+    figures = publication.published_figures(**landed, runs=runs)
+    path = f"{out or run_folder(spark, 'published')}/figures"
+    figures.repartition("run_month").write.mode("overwrite").partitionBy("run_month").parquet(path)
+    stored = spark.read.schema(figures.schema).parquet(path)
+    return publication.restatements(stored, runs)
