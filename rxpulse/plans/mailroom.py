@@ -7,11 +7,15 @@ folder, appends the ledger, and reports candidates that have no stored body.
 Files are written from the executors (each task writes its own workbooks
 through the Arrow file-system layer), so no attachment passes through the
 driver.
+
+``mail_refresh`` goes on from there: it reads the report rows of every landed
+workbook and runs the monthly refresh on them.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
@@ -19,12 +23,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxpulse.config import DEFAULT, KpiSettings
+from rxpulse.operators import calendar
+from rxpulse.plans import export, refresh
 from rxpulse.session import is_missing, run_folder, stage_once
-from rxpulse.sources import mail
-from rxpulse.sources.tables import open_tables
+from rxpulse.sources import mail, workbooks
+from rxpulse.sources.routing import route
+from rxpulse.sources.tables import DOMAIN_TABLES, ReportTables, open_tables
 
 LEDGER = "_ledger"
 NO_BODY = "_no_body"
+NO_ROWS = "_no_rows"
+#: More than any sheet has, so that a sheet and its row number make one order within a workbook.
+SHEET_ROWS = 1 << 21
 
 
 def attachment_inventory(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
@@ -96,3 +106,54 @@ def attachment_landing(spark: SparkSession, folder: str, settings: KpiSettings =
     landing = run_folder(spark, "landing")
     landed = land_attachments(spark, t.mail_messages, t.mail_blobs, landing, settings)
     return landed.select("filename", "message_id", "attachment_id", "content")
+
+
+def landed_rows(spark: SparkSession, folder: str, landing: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Land new report workbooks, then read the rows of all landed ones; those without rows are listed beside them.
+
+    Rows come from every name in the ledger, so that a run which stopped after
+    landing is made good by the next.
+    """
+    t = open_tables(spark, folder)
+    blobs = t.read("workbook_blobs")
+    land_attachments(spark, t.mail_messages, blobs, landing, settings)
+    landed = mail.with_content(spark.read.parquet(f"{landing}/{LEDGER}"), blobs)
+    rows, without = workbooks.report_rows(landed.withColumn("domain", route(F.col("filename"), settings)[0]))
+    without.write.mode("overwrite").parquet(f"{landing}/{NO_ROWS}")
+    return rows
+
+
+def workbook_rows(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Every report row of the workbooks in archived mail, with its sheet and row number."""
+    return landed_rows(spark, folder, run_folder(spark, "landing"), settings).select(
+        "source_file", "sheet", "sheet_row", "domain", "event_time", "patient_id", "order_id", "status", "employee", "store",
+        "duration", "duration_kind", "reason", "encounter_id", "physician", "medication", "medication_type",
+    )
+
+
+class MailedReports(ReportTables):
+    """The tables of a folder, with the report rows of mailed workbooks in place of its report tables."""
+
+    def __init__(self, spark: SparkSession, folder: str, rows: DataFrame) -> None:
+        super().__init__(spark, folder)
+        self.rows = rows.withColumn("row_no", F.col("sheet") * F.lit(SHEET_ROWS).cast("long") + F.col("sheet_row"))
+
+    def read(self, name: str) -> DataFrame:
+        domains = {table: domain for domain, table in DOMAIN_TABLES.items()}
+        return self.rows.where(F.col("domain") == domains[name]).drop("domain") if name in domains else super().read(name)
+
+
+def mail_refresh(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT, root: str | None = None) -> DataFrame:
+    """From archived mail to published months: land, read, refresh all domains and publish.
+
+    Landed files, stored results and documents are under ``root`` (by default a
+    fresh folder). Returns the headline figures of every hospital and month with data.
+    """
+    root = root or run_folder(spark, "mail-refresh")
+    tables = MailedReports(spark, folder, landed_rows(spark, folder, f"{root}/landing", settings))
+    store = refresh.run_monthly(spark, folder, f"{root}/store", settings, tables)
+    export.export_json(store, f"{store.root}/documents", settings=settings)
+    summaries = {domain: store.table(domain, "summary") for domain in refresh.SUMMARY_COLUMNS}
+    overview = calendar.site_month_overview(refresh.store_month_axis(store), *summaries.values(), summaries["rx"], settings)
+    present = [s.select(*refresh.G) for s in summaries.values()]
+    return overview.join(reduce(DataFrame.union, present).distinct(), refresh.G, "left_semi")

@@ -240,9 +240,12 @@ def rx_refresh(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT
     return densified_summary(store, "rx", settings)
 
 
-def run_monthly(spark: SparkSession, folder: str, store_root: str, settings: KpiSettings = DEFAULT) -> Store:
-    """All four domains in dependency order (dispensing before holds) into ``store_root``."""
-    tables, store, work, run_id = _job(spark, folder, store_root)
+def run_monthly(
+    spark: SparkSession, folder: str, store_root: str, settings: KpiSettings = DEFAULT, tables: ReportTables | None = None
+) -> Store:
+    """All four domains in dependency order (dispensing before holds) into ``store_root``; ``tables`` may replace the folder's."""
+    own, store, work, run_id = _job(spark, folder, store_root)
+    tables = tables or own
     run_dispensing(spark, tables, store, work, run_id, settings)
     run_stat(spark, tables, store, work, run_id, settings)
     run_hold(spark, tables, store, work, run_id, stored_roster(store), settings)
