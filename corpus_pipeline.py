@@ -32,14 +32,18 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group, once if its row is repeated."""
+    """Keep the document with the smallest id of each SimHash group, once if its row is repeated.
+
+    Different texts that share an id all stay.
+    """
     prints = written(docs.select("doc_id", fingerprint(F.col("text")).alias("code")), "simhash-prints")
     kept = without(docs, near_duplicate_groups(prints).where("not (component_id <=> doc_id)"))
     repeated = prints.groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return kept
     again = kept.join(repeated.withColumnRenamed("doc_id", "_again"), F.col("doc_id").eqNullSafe(F.col("_again")), "left_semi")
-    return without(kept, repeated).unionByName(again.dropDuplicates(["doc_id"]))
+    once = again.withColumn("_code", fingerprint(F.col("text"))).dropDuplicates(["doc_id", "_code"]).drop("_code")
+    return without(kept, repeated).unionByName(once)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,13 +53,11 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or sample whole documents until every source has its target share of words."""
-    size = count_words(F.col("text"))
-    sized = written(
-        docs.select("doc_id", "source", size.alias("size")).withColumn("preference", extra_copy_preference(F.col("size"))), "mix-sizes"
-    )
-    wanted = docs.withColumn("size", size).withColumn("preference", extra_copy_preference(F.col("size")))
+    size = count_words(F.col("text")).alias("size")
+    wanted = docs.select("doc_id", "source", size, F.struct("*").alias("document")).withColumn("preference", extra_copy_preference(F.col("size")))
+    sized = written(wanted.select("doc_id", "source", "size", "preference"), "mix-sizes")
     taken = copies_taken(wanted, sampling_plan(sized)).where("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("document.*")
 
 
 def sharding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
