@@ -67,8 +67,10 @@ def find_items(documents: DataFrame, items: DataFrame, words: int = 5, similarit
 
     ``documents`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
     ``text``. Null texts and items under ``words`` words match nothing.
-    Repeated rows are searched once. A pair at ``similarity`` differs in about
-    10 of 64 fingerprint bits, so the default radius loses practically none.
+    Repeated rows are searched once. Different texts that share an id, null
+    included, are searched each and reported under that id. A pair at
+    ``similarity`` differs in about 10 of 64 fingerprint bits, so the default
+    radius loses practically none.
     """
     items = written(
         items.select("item_id", shingle_hashes(normal_words(F.col("text")), words).alias("item"))
@@ -80,12 +82,13 @@ def find_items(documents: DataFrame, items: DataFrame, words: int = 5, similarit
     # Written, so that Spark knows its size before it plans the join with every document's shingles.
     anchors = written(items.select(F.size("item").alias("length"), F.posexplode("item").alias("offset", "hash")).distinct(), "benchmark-shingles")
     hashes = shingle_hashes(normal_words(F.col("text")), words)
+    documents = documents.select(F.struct("doc_id", F.xxhash64("text").alias("body")).alias("doc"), "text")
     starts = (
-        documents.select("doc_id", F.posexplode(hashes).alias("at", "hash"))
+        documents.select("doc", F.posexplode(hashes).alias("at", "hash"))
         .join(anchors, "hash")
-        .groupBy("doc_id", "length", (F.col("at") - F.col("offset")).alias("start"))
+        .groupBy("doc", "length", (F.col("at") - F.col("offset")).alias("start"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("doc_id")
+        .groupBy("doc")
         .agg(F.collect_set(F.struct("start", "length")).alias("windows"))
     )
     cut = lambda h: F.transform(
@@ -95,28 +98,27 @@ def find_items(documents: DataFrame, items: DataFrame, words: int = 5, similarit
         ),
     )
     windows = written(
-        documents.select("doc_id", "text")
-        .join(starts, "doc_id")
-        .select("doc_id", F.explode(bind(hashes, cut)).alias("w"))
-        .select("doc_id", "w.*")
+        documents.join(starts, "doc")
+        .select("doc", F.explode(bind(hashes, cut)).alias("w"))
+        .select("doc", "w.*")
         .distinct()
         .withColumn("code", simhash_of(F.col("window"))),
         "benchmark-windows",
     )
     blocks = lambda df, code: df.select("*", F.posexplode(hamming_blocks(F.col(code), radius)).alias("block", "bits"))
     near = (
-        blocks(windows.select("doc_id", "start", "length", "code"), "code")
+        blocks(windows.select("doc", "start", "length", "code"), "code")
         .join(blocks(items.select("item_id", F.size("item").alias("length"), "item_code"), "item_code"), ["length", "block", "bits"])
         .where(F.bit_count(F.col("code").bitwiseXOR(F.col("item_code"))) <= radius)
-        .select("doc_id", "start", "length", "item_id")
+        .select("doc", "start", "length", "item_id")
         .distinct()
     )
     return (
-        near.join(windows.select("doc_id", "start", "length", "window"), ["doc_id", "start", "length"])
+        near.join(windows.select("doc", "start", "length", "window"), ["doc", "start", "length"])
         .join(items.select("item_id", "item"), "item_id")
         .withColumn("similarity", weighted_similarity(F.col("window"), F.col("item")))
         .where(F.col("similarity") >= similarity)
-        .groupBy("doc_id", "item_id")
+        .groupBy("doc.doc_id", "item_id")
         .agg(F.max(F.struct("similarity", (-F.col("start")).alias("start"))).alias("best"))
         .select("doc_id", "item_id", "best.similarity", (-F.col("best.start")).alias("first_word"))
     )

@@ -184,3 +184,12 @@ def test_benchmark_items_are_found_in_long_and_edited_texts(spark):
     docs += [(10, items[0][1].rsplit(" ", 2)[0] + " " + fresh(30)), (11, fresh(500)), (12, None), (13, " ".join(items[1][1].split()[:20]))]
     got = {(r.doc_id, r.item_id) for r in decontaminate.find_items(frame(spark, docs), frame(spark, items, "item_id long, text string")).collect()}
     assert got == {(k, k) for k in range(6)} | {(10, 0)}
+
+
+def test_benchmark_items_are_found_in_each_text_under_a_shared_or_null_id(spark):
+    rng = random.Random(10)
+    fresh = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    items = [(k, fresh(40)) for k in range(3)]
+    docs = [(None, fresh(9) + " " + items[0][1]), (None, fresh(70) + " " + items[1][1]), (1, fresh(50)), (1, items[2][1]), (None, None)]
+    got = decontaminate.find_items(frame(spark, docs), frame(spark, items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.first_word) for r in got} == {(None, 0, 9), (None, 1, 70), (1, 2, 0)}
