@@ -193,3 +193,16 @@ def test_benchmark_items_are_found_in_each_text_under_a_shared_or_null_id(spark)
     docs = [(None, fresh(9) + " " + items[0][1]), (None, fresh(70) + " " + items[1][1]), (1, fresh(50)), (1, items[2][1]), (None, None)]
     got = decontaminate.find_items(frame(spark, docs), frame(spark, items, "item_id long, text string")).collect()
     assert {(r.doc_id, r.item_id, r.first_word) for r in got} == {(None, 0, 9), (None, 1, 70), (1, 2, 0)}
+
+
+def test_records_that_share_a_key_are_spread_over_the_whole_order(spark):
+    """Among them many different ones without an id and many copies of one."""
+    rows = [(None, f"text {i}") for i in range(1000)] + [(-1, "copy")] * 1000 + [(i, "other") for i in range(1000)]
+    shard = lambda: sharding.shard_records(frame(spark, rows).repartition(3), shards=4, keys=["doc_id"], bucket_bytes=4000).collect()
+    got = shard()
+    assert sorted(str((r.doc_id, r.text)) for r in got) == sorted(map(str, rows))
+    assert sorted(r.slot * 4 + r.shard for r in got) == list(range(3000))
+    for doc_id in (None, -1):
+        tenths = Counter((r.slot * 4 + r.shard) // 300 for r in got if r.doc_id == doc_id)
+        assert len(tenths) == 10 and max(tenths.values()) < 200
+    assert sorted(map(str, got)) == sorted(map(str, shard()))
