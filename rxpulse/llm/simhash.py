@@ -159,20 +159,20 @@ def _link_tree(codes: np.ndarray, offset: int, max_bits: int, groups: Groups) ->
 def close_links(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     """Links (``a``, ``b``) that connect all fingerprints within ``max_bits`` of each other.
 
-    ``prints`` has one row per distinct ``code`` with an ``id``; links name ids,
-    and ``b`` is the smallest id of the part that a node connects.
+    ``prints`` has one row per distinct ``code``; links name codes, and ``b`` is
+    the smallest code of the part that a node connects.
     """
     masks = [_signed(m) for m in segment_masks(max_bits)]
     dealt = prints.select(
-        "id", "code", F.posexplode(F.array(*[F.lit(m).cast("long") for m in masks])).alias("mask", "bits")
-    ).select("id", "code", F.xxhash64("mask", F.col("code").bitwiseAND(F.col("bits"))).alias("node"))
+        "code", F.posexplode(F.array(*[F.lit(m).cast("long") for m in masks])).alias("mask", "bits")
+    ).select("code", F.xxhash64("mask", F.col("code").bitwiseAND(F.col("bits"))).alias("node"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
         if table is None or not table.num_rows:
             return
-        ids, codes, nodes = (table.column(c).to_numpy() for c in ("id", "code", "node"))
-        codes = codes.view(np.uint64)
+        ids, nodes = (table.column(c).to_numpy() for c in ("code", "node"))
+        codes = ids.view(np.uint64)
         order = np.lexsort((gray_rank(codes), nodes))
         ids, codes, nodes = ids[order], codes[order], nodes[order]
         label = link_close(codes, nodes, max_bits)
@@ -189,20 +189,19 @@ def near_duplicate_groups(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     """``prints`` (``doc_id``, ``code``) with ``component_id``, the smallest doc_id that chains of links reach.
 
     Equal fingerprints are one node of the search, however many documents have
-    them. Repeated rows stay; null codes count as zero.
+    them. Repeated rows stay; null codes count as zero. Documents with a null id
+    are linked like others, and a group of only such has a null ``component_id``.
+    ``doc_id`` may have any type that can be ordered.
     """
     prints = prints.withColumn("code", F.coalesce("code", F.lit(0).cast("long")))
     distinct = written(prints.groupBy("code").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("n")), "simhash-codes")
-    labels = connect(close_links(distinct.where("id is not null"), max_bits))
-    groups = (
-        join_labels(distinct, labels, "id")
-        .where("n > 1 or label != id")
-        .select(F.col("code").alias("group_code"), "label")
-    )
+    labelled = join_labels(distinct, connect(close_links(distinct, max_bits)), "code")
+    components = labelled.groupBy("label").agg(F.min("id").alias("least_id"), F.sum("n").alias("members")).where("members > 1")
+    groups = labelled.join(components, "label").select(F.col("code").alias("group_code"), "least_id")
     return (
         prints.join(groups, prints["code"] == groups["group_code"], "left")
-        .withColumn("component_id", F.coalesce("label", "doc_id"))
-        .drop("group_code", "label")
+        .withColumn("component_id", F.coalesce("least_id", "doc_id"))
+        .drop("group_code", "least_id")
     )
 
 

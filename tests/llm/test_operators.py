@@ -206,3 +206,11 @@ def test_records_that_share_a_key_are_spread_over_the_whole_order(spark):
         tenths = Counter((r.slot * 4 + r.shard) // 300 for r in got if r.doc_id == doc_id)
         assert len(tenths) == 10 and max(tenths.values()) < 200
     assert sorted(map(str, got)) == sorted(map(str, shard()))
+
+
+def test_fingerprints_without_an_id_link_their_neighbours(spark):
+    rows = [(None, 0b1111), (1, 0), (2, 0b11111111), (None, 0xFFF << 40), (None, 0x1FFF << 40), (3, -1)]
+    got = simhash.near_duplicate_groups(frame(spark, rows, "doc_id long, code long")).collect()
+    assert {(r.doc_id, r.code, r.component_id) for r in got} == {
+        (None, 0b1111, 1), (1, 0, 1), (2, 0b11111111, 1), (None, 0xFFF << 40, None), (None, 0x1FFF << 40, None), (3, -1, 3),
+    }
