@@ -2,13 +2,14 @@
 
 Each stage takes the session, the documents that the stage before it kept and
 the folder of the other tables. All but the last return the columns of the
-document table. Decisions are made on narrow tables of ids, which Spark sends
-to the texts when they are small; a null ``doc_id`` is an id like any other.
+document table. Decisions are made for each row, on narrow tables of row keys,
+which Spark sends to the texts when they are small; rows may share a
+``doc_id``, null included.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxpulse.llm.decontaminate import find_items
@@ -20,35 +21,45 @@ from rxpulse.llm.text import count_words, read_documents, written
 from rxpulse.sources.tables import open_tables
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``ids`` (one column, ``doc_id``)."""
-    ids = written(ids.select(F.col("doc_id").alias("_gone")).distinct(), "dropped-documents")
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_gone"]), "left_anti")
+def row_key(docs: DataFrame) -> Column:
+    """The id and a hash of the whole row: never null, the same for equal rows only, and ordered by id with nulls last."""
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("id"), row.alias("row"))
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """Row keys as ``doc_id``, with what verdicts are based on."""
+    return docs.select(row_key(docs).alias("doc_id"), *[c for c in ("text", "lang") if c in docs.columns])
+
+
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose row key is not among the ``doc_id`` of ``keys``."""
+    keys = written(keys.select(F.col("doc_id").alias("_gone")).distinct(), "dropped-documents")
+    return docs.join(keys, row_key(docs) == keys["_gone"], "left_anti")
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short, repetitive or unlike their language."""
-    return without(docs, judge_documents(docs).where("not kept"))
+    return without(docs, judge_documents(keyed(docs)).where("not kept"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group, once if its row is repeated.
+    """Keep one document of each SimHash group, that with the smallest id, and once if its row is repeated.
 
-    Different texts that share an id all stay.
+    Texts that share an id are compared like any others, so different ones stay.
     """
-    prints = written(docs.select("doc_id", fingerprint(F.col("text")).alias("code")), "simhash-prints")
-    kept = without(docs, near_duplicate_groups(prints).where("not (component_id <=> doc_id)"))
+    prints = written(keyed(docs).select("doc_id", fingerprint(F.col("text")).alias("code")), "simhash-prints")
+    kept = without(docs, near_duplicate_groups(prints).where("component_id != doc_id"))
     repeated = prints.groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return kept
-    again = kept.join(repeated.withColumnRenamed("doc_id", "_again"), F.col("doc_id").eqNullSafe(F.col("_again")), "left_semi")
-    once = again.withColumn("_code", fingerprint(F.col("text"))).dropDuplicates(["doc_id", "_code"]).drop("_code")
-    return without(kept, repeated).unionByName(once)
+    again = kept.join(repeated.withColumnRenamed("doc_id", "_again"), row_key(kept) == F.col("_again"), "left_semi")
+    return without(kept, repeated).unionByName(again.distinct())
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return without(docs, find_items(docs, open_tables(spark, sf_dir).read("benchmark")))
+    return without(docs, find_items(keyed(docs), open_tables(spark, sf_dir).read("benchmark")))
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -36,3 +36,20 @@ def test_texts_that_share_an_id_are_no_copies_of_each_other(spark, odd):
     docs = spark.createDataFrame([(1, a), (1, a), (1, b), (2, a), (3, c), (None, c), (4, None), (5, "")], "doc_id long, text string")
     kept = corpus_pipeline.near_duplicates(spark, docs, odd)
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(1, a), (1, b), (3, c), (4, None)])
+
+
+def test_each_row_gets_its_own_verdict(spark, odd):
+    """Rows that share an id, null included, with dropped ones stay. Words are made up."""
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(20)]
+    text = lambda: " ".join(rng.choices(words, k=150))
+    a, b, c = text(), text(), text()
+    stay = lambda stage, rows: sorted(
+        (str(r.doc_id), r.text) for r in stage(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), odd).collect()
+    )
+    assert stay(corpus_pipeline.near_duplicates, [(1, a, "en"), (2, a, "en"), (2, b, "en"), (None, c, "en"), (None, c + " x", "en")]) in (
+        sorted([("1", a), ("2", b), ("None", c)]), sorted([("1", a), ("2", b), ("None", c + " x")])
+    )
+    assert stay(corpus_pipeline.quality_rules, [(None, a, "en"), (None, "short", "en"), (1, b, "en"), (1, None, "en")]) == sorted([("None", a), ("1", b)])
+    item = spark.read.parquet(f"{odd}/benchmark.parquet").where("size(split(text, ' ')) > 9").first().text
+    assert stay(corpus_pipeline.benchmark_decontamination, [(None, a, "en"), (None, item, "en"), (1, b, "en"), (1, item, "en")]) == sorted([("None", a), ("1", b)])
