@@ -66,8 +66,9 @@ _MAX_DOUBLE = 1.7976931348623157e308
 def usable_minutes(minutes: Column) -> Column:
     """Filter condition: a finite, non-negative number of minutes.
 
-    Written with two references to ``minutes`` only: the optimizer copies the
-    duration expression into pushed-down filters once per reference. NaN sorts
-    above every double in Spark, so the upper bound also rejects it.
+    ``minutes`` is named once, because the optimizer copies the duration
+    expression into pushed-down filters for each time. NaN sorts above every
+    double in Spark, so the upper bound also rejects it.
     """
-    return F.coalesce((minutes >= F.lit(0.0)) & (minutes <= F.lit(_MAX_DOUBLE)), F.lit(False))
+    usable = lambda m: (m >= F.lit(0.0)) & (m <= F.lit(_MAX_DOUBLE))
+    return F.coalesce(F.exists(F.array(minutes), usable), F.lit(False))

@@ -163,28 +163,19 @@ def report_row_quarantine(raw_by_domain: dict[str, DataFrame], settings: KpiSett
     return _union(parts)
 
 
-def latest_file_per_partition(candidates_by_domain: dict[str, DataFrame]) -> DataFrame:
-    """Per (domain, site, month): winning file, competing files, rows kept and dropped."""
-    parts = []
-    for domain, rows in candidates_by_domain.items():
-        per_file = rows.groupBy("site", "month", "source_file").agg(F.count(F.lit(1)).alias("rows"))
-        parts.append(
-            per_file.groupBy("site", "month").agg(
-                F.max("source_file").alias("winner"),
-                F.count(F.lit(1)).alias("files"),
-                F.max_by("rows", "source_file").alias("winner_rows"),
-                F.sum("rows").alias("all_rows"),
-            ).select(
-                F.lit(domain).alias("domain"),
-                "site",
-                "month",
-                "winner",
-                "files",
-                "winner_rows",
-                (F.col("all_rows") - F.col("winner_rows")).alias("dropped_rows"),
-            )
+def latest_file_per_partition(files: DataFrame) -> DataFrame:
+    """Per (domain, site, month): winning file, competing files, rows kept and dropped, from the file catalogue."""
+    return (
+        files.groupBy("domain", "site", "month")
+        .agg(
+            F.max("source_file").alias("winner"),
+            F.count(F.lit(1)).alias("files"),
+            F.max_by("rows", "source_file").alias("winner_rows"),
+            F.sum("rows").alias("all_rows"),
         )
-    return _union(parts)
+        .withColumn("dropped_rows", F.col("all_rows") - F.col("winner_rows"))
+        .drop("all_rows")
+    )
 
 
 def stock_quantity_issues(stock: DataFrame) -> DataFrame:

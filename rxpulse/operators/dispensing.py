@@ -39,20 +39,22 @@ def counted_dispensing_rows(raw: DataFrame, settings: KpiSettings = DEFAULT) ->
     return keep_winning_files(dispensing_rows(raw, settings))
 
 
-def dispensing_grain(rows: DataFrame) -> DataFrame:
+def dispensing_grain(rows: DataFrame, *more: str) -> DataFrame:
     """One row per (site, month, emp_key, order_id, patient_id, store, raw spelling) with its first row.
 
     The raw employee spelling is a grouping key rather than a ``min_by``
     value: aggregation buffers then hold only a number and a flag, so this
     aggregate over every line is hash-based with a map-side partial. Spelling
     variants of one employee on one order are rare, so the grain stays about
-    one row per order; every consumer regroups it by its own keys.
+    one row per order; every consumer regroups it by its own keys. ``more``
+    names further keys, and ``rows`` counts the lines behind each row.
     """
     return (
-        rows.groupBy(*G, "emp_key", "order_id", "patient_id", "store", "employee")
+        rows.groupBy(*G, *more, "emp_key", "order_id", "patient_id", "store", "employee")
         .agg(
             F.min("row_no").alias("first_row"),
             F.min_by("is_dispensed", "row_no").alias("first_dispensed"),
+            F.count(F.lit(1)).alias("rows"),
         )
         .withColumnRenamed("employee", "first_employee")
     )

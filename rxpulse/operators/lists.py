@@ -25,39 +25,37 @@ def _sorted_list(rows: DataFrame, owner: list[str], sort_key: list, payload: lis
     )
 
 
-def ordered_store_lists(
-    dispensing_employees: DataFrame, dispensing_stores: DataFrame, stat_employees: DataFrame, stat_stores: DataFrame
-) -> DataFrame:
-    """Per (domain, site, month, emp_key): stores by orders desc, then store asc, a null store last."""
+def store_lists(employees: DataFrame, stores: DataFrame) -> DataFrame:
+    """Per (site, month, emp_key): stores by orders desc, then store asc, a null store last."""
     sort_key = [
         (-F.col("orders")).alias("neg_orders"),
         F.col("store").isNull().alias("store_is_null"),
         F.col("store").alias("store_key"),
     ]
+    patients = F.col("patients") if "patients" in stores.columns else F.lit(None)
     payload = [
         F.col("store"),
         F.col("orders").cast("bigint").alias("orders"),
-        F.col("patients").cast("bigint").alias("patients"),
+        patients.cast("bigint").alias("patients"),
         F.col("share").cast("double").alias("share"),
     ]
-    parts = []
-    for domain, employees, stores in (
-        ("dispensing", dispensing_employees, dispensing_stores),
-        ("stat", stat_employees, stat_stores.withColumn("patients", F.lit(None).cast("bigint"))),
-    ):
-        lists = _sorted_list(stores, [*G, "emp_key"], sort_key, payload, "stores")
-        parts.append(
-            employees.select(*G, "emp_key")
-            .join(lists, [*G, "emp_key"], "left")
-            .select(
-                F.lit(domain).alias("domain"),
-                *G,
-                "emp_key",
-                F.coalesce(F.col("stores"), F.array().cast(lists.schema["stores"].dataType)).alias("stores"),
-            )
-            .withColumn("store_count", F.size("stores"))
-        )
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    lists = _sorted_list(stores, [*G, "emp_key"], sort_key, payload, "stores")
+    listed = F.coalesce(F.col("stores"), F.array().cast(lists.schema["stores"].dataType)).alias("stores")
+    return (
+        employees.select(*G, "emp_key")
+        .join(lists, [*G, "emp_key"], "left")
+        .select(*G, "emp_key", listed)
+        .withColumn("store_count", F.size("stores"))
+    )
+
+
+def ordered_store_lists(
+    dispensing_employees: DataFrame, dispensing_stores: DataFrame, stat_employees: DataFrame, stat_stores: DataFrame
+) -> DataFrame:
+    """The store lists of both domains, with their ``domain``."""
+    dispensing, stat = store_lists(dispensing_employees, dispensing_stores), store_lists(stat_employees, stat_stores)
+    named = [df.select(F.lit(name).alias("domain"), *df.columns) for name, df in (("dispensing", dispensing), ("stat", stat))]
+    return named[0].unionByName(named[1])
 
 
 def ordered_breakdown_lists(stat_employees: DataFrame, hold_employees: DataFrame, hold_reasons: DataFrame) -> DataFrame:

@@ -28,71 +28,49 @@ def _ordered(rows: DataFrame, sort_key: list, payload: list, name: str) -> DataF
     return lists._sorted_list(rows, G, sort_key, payload, name)
 
 
-def _employee_lists(store: Store) -> dict[str, DataFrame]:
-    disp_emp = store.table("dispensing", "employees")
-    stat_emp = store.table("stat", "employees")
-    store_lists = lists.ordered_store_lists(
-        disp_emp, store.table("dispensing", "stores"), stat_emp, store.table("stat", "stores")
-    ).drop("store_count")
-
-    def employees(domain: str, emp: DataFrame, sort_key: list[Column]) -> DataFrame:
-        measures = [c for c in emp.columns if c not in (*G, "emp_key", "position")]
-        if domain in ("dispensing", "stat"):
-            emp = emp.join(store_lists.where(F.col("domain") == domain).drop("domain"), [*G, "emp_key"], "left")
-            measures.append("stores")
-        payload = [F.col("emp_key").alias("key"), *[F.col(c) for c in measures]]
-        return _ordered(emp, sort_key, payload, "employees")
-
-    return {
-        "dispensing": employees("dispensing", disp_emp, [F.col("position")]),
-        "stat": employees("stat", stat_emp, [F.col("emp_key")]),
-        "hold": employees("hold", store.table("hold", "employees"), [F.col("position")]),
-    }
-
-
-def _domain_lists(store: Store) -> dict[str, list[DataFrame]]:
-    emp = _employee_lists(store)
+def _employee_list(store: Store, domain: str) -> DataFrame:
+    """Each hospital-month's employees in order, with their stores where the domain has them."""
+    emp = store.table(domain, "employees")
+    measures = [c for c in emp.columns if c not in (*G, "emp_key", "position")]
+    if domain in ("dispensing", "stat"):
+        emp = emp.join(lists.store_lists(emp, store.table(domain, "stores")).drop("store_count"), [*G, "emp_key"], "left")
+        measures.append("stores")
+    payload = [F.col("emp_key").alias("key"), *[F.col(c) for c in measures]]
+    return _ordered(emp, [F.col("emp_key" if domain == "stat" else "position")], payload, "employees")
+
+
+def _domain_lists(store: Store, domain: str) -> list[DataFrame]:
+    if domain in ("dispensing", "stat"):
+        return [_employee_list(store, domain)]
+    if domain == "hold":
+        reasons = [F.col("reason"), F.col("count")]
+        return [_employee_list(store, domain), _ordered(store.table("hold", "reasons"), [F.col("position")], reasons, "reasons")]
     named_count = [F.col("name"), F.col("count")]
-    return {
-        "dispensing": [emp["dispensing"]],
-        "stat": [emp["stat"]],
-        "hold": [
-            emp["hold"],
-            _ordered(store.table("hold", "reasons"), [F.col("position")], [F.col("reason"), F.col("count")], "reasons"),
-        ],
-        "rx": [
-            _ordered(store.table("rx", "physicians"), [F.col("position")], named_count, "physicians"),
-            _ordered(store.table("rx", "medications"), [F.col("position")], named_count, "medications"),
-        ],
-    }
+    return [_ordered(store.table("rx", name), [F.col("position")], named_count, name) for name in ("physicians", "medications")]
+
+
+def domain_documents(
+    store: Store, domain: str, refreshed_at: Column | None = None, settings: KpiSettings = DEFAULT, axis: DataFrame | None = None
+) -> DataFrame:
+    """(domain, site, month, json) of one domain: the hospital-months it has, or every one on ``axis``."""
+    stamp = F.date_format(refreshed_at if refreshed_at is not None else F.current_timestamp(), "yyyy-MM-dd'T'HH:mmxxx")
+    summary = store.table(domain, "summary") if axis is None else densified_summary(store, domain, settings, axis)
+    measures = [c for c in summary.columns if c not in G]
+    nested = _domain_lists(store, domain)
+    joined = reduce(lambda acc, lst: acc.join(lst, G, "left"), nested, summary)
+    types = {c: lst.schema[c].dataType for lst in nested for c in lst.columns if c not in G}
+    document = F.struct(
+        F.struct(*[F.col(c) for c in measures]).alias("summary"),
+        *[F.coalesce(F.col(c), F.array().cast(kind)).alias(c) for c, kind in types.items()],
+    )
+    line = F.struct(F.lit(domain).alias("domain"), *G, document.alias("document"), stamp.alias("last_refresh"))
+    return joined.select(F.lit(domain).alias("domain"), *G, F.to_json(line, {"ignoreNullFields": "false"}).alias("json"))
 
 
 def document_lines(store: Store, refreshed_at: Column | None = None, settings: KpiSettings = DEFAULT) -> DataFrame:
     """(domain, site, month, json) over every hospital and axis month of the store."""
-    stamp = F.date_format(refreshed_at if refreshed_at is not None else F.current_timestamp(), "yyyy-MM-dd'T'HH:mmxxx")
     axis = store_month_axis(store)
-    per_domain = []
-    for domain, nested in _domain_lists(store).items():
-        summary = densified_summary(store, domain, settings, axis)
-        measures = [c for c in summary.columns if c not in G]
-        joined = reduce(lambda acc, lst: acc.join(lst, G, "left"), nested, summary)
-        list_cols = [c for lst in nested for c in lst.columns if c not in G]
-        types = {c: lst.schema[c].dataType for lst in nested for c in lst.columns if c not in G}
-        document = F.struct(
-            F.struct(*[F.col(c) for c in measures]).alias("summary"),
-            *[F.coalesce(F.col(c), F.array().cast(types[c])).alias(c) for c in list_cols],
-        )
-        per_domain.append(
-            joined.select(
-                F.lit(domain).alias("domain"),
-                *G,
-                F.to_json(
-                    F.struct(F.lit(domain).alias("domain"), *G, document.alias("document"), stamp.alias("last_refresh")),
-                    {"ignoreNullFields": "false"},
-                ).alias("json"),
-            )
-        )
-    return reduce(lambda a, b: a.unionByName(b), per_domain)
+    return reduce(DataFrame.unionByName, [domain_documents(store, d, refreshed_at, settings, axis) for d in SUMMARY_COLUMNS])
 
 
 def export_json(store: Store, out: str, refreshed_at: Column | None = None, settings: KpiSettings = DEFAULT) -> str:

@@ -1,8 +1,9 @@
 """Monthly KPI reports over a folder of landed tables.
 
 Each function takes a session and the folder holding the tables
-(``<folder>/<table>.parquet``) and returns a lazy DataFrame; nothing runs until
-the caller acts on it. These are the per-table views of what the refresh jobs
+(``<folder>/<table>.parquet``) and returns a DataFrame. Cleaned report rows are
+written to the shared folder when a function is called; the rest runs when the
+caller acts on the result. These are the per-table views of what the refresh jobs
 in ``rxpulse.plans.refresh`` compute and store.
 """
 
@@ -17,31 +18,28 @@ from rxpulse.operators import holds as hold_ops
 from rxpulse.operators import prescriptions as rx_ops
 from rxpulse.operators import stat as stat_ops
 from rxpulse.operators import stock_history as history_ops
+from rxpulse.plans.landed import LandedReports
 from rxpulse.sources.tables import open_tables
 
 
-def _dispensing_grain(spark: SparkSession, folder: str, settings: KpiSettings) -> DataFrame:
-    return disp.dispensing_grain(disp.counted_dispensing_rows(open_tables(spark, folder).dispensing, settings))
-
-
 def dispensing_summary(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Per hospital and month: distinct patients and orders, first-row dispensed orders and completion."""
-    return disp.dispensing_summary(_dispensing_grain(spark, folder, settings))
+    return disp.dispensing_summary(LandedReports(spark, folder, settings).dispensing)
 
 
 def dispensing_by_employee(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Per hospital, month and employee: completion, workload and performance leaderboard."""
-    return disp.dispensing_by_employee(_dispensing_grain(spark, folder, settings), settings)
+    return disp.dispensing_by_employee(LandedReports(spark, folder, settings).dispensing, settings)
 
 
 def dispensing_by_store(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Per hospital, month, employee and store: distinct orders, patients and share of the employee's orders."""
-    return disp.dispensing_by_store(_dispensing_grain(spark, folder, settings))
+    return disp.dispensing_by_store(LandedReports(spark, folder, settings).dispensing)
 
 
 def staff_roster(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Employees who dispense at each hospital over all months (the hold-attribution roster)."""
-    return disp.staff_roster(_dispensing_grain(spark, folder, settings))
+    return disp.staff_roster(LandedReports(spark, folder, settings).dispensing)
 
 
 def roster_overlap(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
@@ -56,28 +54,24 @@ def order_first_status(spark: SparkSession, folder: str, settings: KpiSettings =
 
 # STAT -----------------------------------------------------------------------
 
-def _stat_rows(spark: SparkSession, folder: str, settings: KpiSettings) -> DataFrame:
-    return stat_ops.counted_stat_rows(open_tables(spark, folder).stat, settings)
-
-
 def stat_summary(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Per hospital and month: urgent orders, within and over the limit, compliance."""
-    return stat_ops.stat_summary(_stat_rows(spark, folder, settings), settings)
+    return stat_ops.stat_summary(LandedReports(spark, folder, settings).stat, settings)
 
 
 def stat_by_employee(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Per hospital, month and employee: urgent orders, compliance, mean and median minutes."""
-    return stat_ops.stat_by_employee(_stat_rows(spark, folder, settings), settings)
+    return stat_ops.stat_by_employee(LandedReports(spark, folder, settings).stat, settings)
 
 
 def stat_by_store(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Per hospital, month, employee and store: urgent orders and share of the employee's orders."""
-    return stat_ops.stat_by_store(_stat_rows(spark, folder, settings))
+    return stat_ops.stat_by_store(LandedReports(spark, folder, settings).stat)
 
 
 def stat_breaches(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Counted urgent orders dispensed over the limit, for follow-up."""
-    return stat_ops.stat_breaches(_stat_rows(spark, folder, settings), settings)
+    return stat_ops.stat_breaches(LandedReports(spark, folder, settings).stat, settings)
 
 
 def stat_minutes(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
@@ -87,66 +81,49 @@ def stat_minutes(spark: SparkSession, folder: str, settings: KpiSettings = DEFAU
 
 def stat_duration_quantiles(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Approximate median, p90 and p99 of dispensing minutes per hospital and month."""
-    return stat_ops.stat_duration_quantiles(_stat_rows(spark, folder, settings))
+    return stat_ops.stat_duration_quantiles(LandedReports(spark, folder, settings).stat)
 
 
 # Holds ----------------------------------------------------------------------
 
-def _hold_candidates(spark: SparkSession, folder: str, settings: KpiSettings) -> tuple[DataFrame, DataFrame]:
-    tables = open_tables(spark, folder)
-    roster = staff_roster(spark, folder, settings)
-    return clean_ops.hold_rows(tables.hold, settings), roster
-
-
 def hold_attribution(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Every routed hold with a readable month: its hospital, or why it has none."""
-    holds, roster = _hold_candidates(spark, folder, settings)
-    return hold_ops.attribute_holds(holds, roster).select("row_no", "month", "emp_key", "site", "status")
-
-
-def _hold_rows(spark: SparkSession, folder: str, settings: KpiSettings) -> DataFrame:
-    holds, roster = _hold_candidates(spark, folder, settings)
-    return hold_ops.counted_holds(holds, roster)
+    return LandedReports(spark, folder, settings).attributed_holds.select("row_no", "month", "emp_key", "site", "status")
 
 
 def hold_summary(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Per hospital and month: attributed holds of the winning file."""
-    return hold_ops.hold_summary(_hold_rows(spark, folder, settings))
+    return hold_ops.hold_summary(LandedReports(spark, folder, settings).holds)
 
 
 def hold_by_employee(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Per hospital, month and employee: holds, display name and rank."""
-    return hold_ops.hold_by_employee(_hold_rows(spark, folder, settings))
+    return hold_ops.hold_by_employee(LandedReports(spark, folder, settings).holds)
 
 
 def hold_reasons(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Per hospital and month: holds per raw reason, most frequent first."""
-    return hold_ops.hold_reasons(_hold_rows(spark, folder, settings), settings)
+    return hold_ops.hold_reasons(LandedReports(spark, folder, settings).holds, settings)
 
 
 # Prescriptions ----------------------------------------------------------------
 
-def _rx_rows(spark: SparkSession, folder: str, settings: KpiSettings) -> DataFrame:
-    tables = open_tables(spark, folder)
-    return rx_ops.counted_rx(clean_ops.rx_rows(tables.rx, settings), tables.physician_rules, settings)
-
-
 def rx_summary(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Per hospital and month: items, distinct prescriptions and patients."""
-    return rx_ops.rx_summary(_rx_rows(spark, folder, settings))
+    return rx_ops.rx_summary(LandedReports(spark, folder, settings).rx)
 
 
 def rx_availability(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Per hospital and month: items in stock, out of stock, matched and unmatched."""
     tables = open_tables(spark, folder)
-    matched = rx_ops.match_inventory(_rx_rows(spark, folder, settings), tables.med_map, tables.stock_levels)
+    matched = rx_ops.match_inventory(LandedReports(spark, folder, settings).rx, tables.med_map, tables.stock_levels)
     return rx_ops.rx_availability(matched)
 
 
 def historic_availability(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Per hospital and month: items in and out of stock by the snapshot of that month."""
     tables = open_tables(spark, folder)
-    return history_ops.historic_availability(_rx_rows(spark, folder, settings), tables.med_map, tables.read("stock_history"))
+    return history_ops.historic_availability(LandedReports(spark, folder, settings).rx, tables.med_map, tables.read("stock_history"))
 
 
 def stock_outages(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
@@ -157,12 +134,12 @@ def stock_outages(spark: SparkSession, folder: str, settings: KpiSettings = DEFA
 
 def top_physicians(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Per hospital and month: the most prescribing physicians by raw name."""
-    return rx_ops.top_physicians(_rx_rows(spark, folder, settings), settings)
+    return rx_ops.top_physicians(LandedReports(spark, folder, settings).rx, settings)
 
 
 def top_medications(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Per hospital and month: the most prescribed medications by raw name."""
-    return rx_ops.top_medications(_rx_rows(spark, folder, settings), settings)
+    return rx_ops.top_medications(LandedReports(spark, folder, settings).rx, settings)
 
 
 def rx_site_attribution(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:

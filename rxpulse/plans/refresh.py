@@ -120,10 +120,43 @@ def _stage(spark: SparkSession, df: DataFrame, work: str, name: str) -> DataFram
     return spark.read.parquet(path)
 
 
-def _merge(store: Store, domain: str, summary: DataFrame, details: dict[str, DataFrame], run_id: str) -> None:
-    for table in DETAIL_TABLES[domain]:
-        store.write(domain, table, details[table], run_id)
-    store.write(domain, "summary", summary, run_id)
+def result_tables(
+    domain: str, rows: DataFrame, med_map: DataFrame | None = None, stock: DataFrame | None = None, settings: KpiSettings = DEFAULT
+) -> dict[str, DataFrame]:
+    """Detail tables and then the summary of a domain's counted rows; prescriptions need the medication map and stock."""
+    if domain == "dispensing":
+        return {
+            "employees": disp.dispensing_by_employee(rows, settings),
+            "stores": disp.dispensing_by_store(rows),
+            "summary": disp.dispensing_summary(rows),
+        }
+    if domain == "stat":
+        return {
+            "employees": stat_ops.stat_by_employee(rows, settings),
+            "stores": stat_ops.stat_by_store(rows),
+            "summary": stat_ops.stat_summary(rows, settings),
+        }
+    if domain == "hold":
+        return {
+            "employees": hold_ops.hold_by_employee(rows),
+            "reasons": hold_ops.hold_reasons(rows, settings),
+            "summary": hold_ops.hold_summary(rows),
+        }
+    counts = rx_ops.rx_summary(rows).withColumn("mom", F.lit(0.0)).withColumn("per1000", F.lit(0.0))
+    return {
+        "physicians": rx_ops.top_physicians(rows, settings),
+        "medications": rx_ops.top_medications(rows, settings),
+        "summary": counts.join(rx_ops.rx_availability(rx_ops.match_inventory(rows, med_map, stock)), G),
+    }
+
+
+def _merge(
+    store: Store, domain: str, rows: DataFrame, run_id: str, med_map: DataFrame | None = None, stock: DataFrame | None = None,
+    settings: KpiSettings = DEFAULT,
+) -> None:
+    """Write the result tables of the counted rows, the summary last."""
+    for table, df in result_tables(domain, rows, med_map, stock, settings).items():
+        store.write(domain, table, df, run_id)
 
 
 def densified_summary(store: Store, domain: str, settings: KpiSettings = DEFAULT, axis: DataFrame | None = None) -> DataFrame:
@@ -149,18 +182,13 @@ def run_dispensing(spark, tables: ReportTables, store: Store, work: str, run_id:
 
 def merge_dispensing(spark, reports: DataFrame, store: Store, work: str, run_id: str, settings=DEFAULT) -> None:
     """Summary, employees and stores of the given report rows into the store; their months are replaced whole."""
-    rows = disp.counted_dispensing_rows(reports, settings)
-    grain = _stage(spark, disp.dispensing_grain(rows), work, "dispensing_grain")
-    summary = disp.dispensing_summary(grain)
-    details = {"employees": disp.dispensing_by_employee(grain, settings), "stores": disp.dispensing_by_store(grain)}
-    _merge(store, "dispensing", summary, details, run_id)
+    lines = clean_ops.dispensing_rows(reports, settings)
+    grains = _stage(spark, disp.dispensing_grain(lines, "source_file"), work, "dispensing_grain")
+    _merge(store, "dispensing", clean_ops.of_winning_files(grains, clean_ops.file_candidates(grains)), run_id, settings=settings)
 
 
 def run_stat(spark, tables: ReportTables, store: Store, work: str, run_id: str, settings=DEFAULT) -> None:
-    rows = _stage(spark, stat_ops.counted_stat_rows(tables.stat, settings), work, "stat_rows")
-    summary = stat_ops.stat_summary(rows, settings)
-    details = {"employees": stat_ops.stat_by_employee(rows, settings), "stores": stat_ops.stat_by_store(rows)}
-    _merge(store, "stat", summary, details, run_id)
+    _merge(store, "stat", stat_ops.counted_stat_rows(tables.stat, settings), run_id, settings=settings)
 
 
 def stored_roster(store: Store) -> DataFrame:
@@ -170,10 +198,8 @@ def stored_roster(store: Store) -> DataFrame:
 
 
 def run_hold(spark, tables: ReportTables, store: Store, work: str, run_id: str, roster: DataFrame, settings=DEFAULT) -> None:
-    holds = clean_ops.hold_rows(tables.hold, settings)
-    rows = _stage(spark, hold_ops.counted_holds(holds, roster), work, "hold_rows")
-    details = {"employees": hold_ops.hold_by_employee(rows), "reasons": hold_ops.hold_reasons(rows, settings)}
-    _merge(store, "hold", hold_ops.hold_summary(rows), details, run_id)
+    rows = hold_ops.counted_holds(clean_ops.hold_rows(tables.hold, settings), roster)
+    _merge(store, "hold", rows, run_id, settings=settings)
 
 
 def run_rx(
@@ -187,19 +213,8 @@ def run_rx(
     settings=DEFAULT,
 ) -> None:
     """Prescriptions; ``stock`` and ``med_map`` are the snapshot this run applies to every month it computes."""
-    items = rx_ops.counted_rx(clean_ops.rx_rows(tables.rx, settings), tables.physician_rules, settings)
-    rows = _stage(spark, rx_ops.match_inventory(items, med_map, stock), work, "rx_rows")
-    summary = (
-        rx_ops.rx_summary(rows)
-        .withColumn("mom", F.lit(0.0))
-        .withColumn("per1000", F.lit(0.0))
-        .join(rx_ops.rx_availability(rows), G)
-    )
-    details = {
-        "physicians": rx_ops.top_physicians(rows, settings),
-        "medications": rx_ops.top_medications(rows, settings),
-    }
-    _merge(store, "rx", summary, details, run_id)
+    rows = rx_ops.counted_rx(clean_ops.rx_rows(tables.rx, settings), tables.physician_rules, settings)
+    _merge(store, "rx", rows, run_id, med_map, stock, settings)
 
 
 def _job(spark: SparkSession, folder: str, store_root: str | None):

@@ -1,7 +1,7 @@
 """Audit, calendar and cross-domain reports over a folder of landed tables.
 
 Like ``rxpulse.plans.kpis``, each function takes a session and the folder of
-tables and returns a lazy DataFrame.
+tables and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from rxpulse.operators import holds as hold_ops
 from rxpulse.operators import prescriptions as rx_ops
 from rxpulse.operators import stat as stat_ops
 from rxpulse.plans import kpis
+from rxpulse.plans.landed import LandedReports
 from rxpulse.session import run_folder, stage_once, stage_together
 from rxpulse.sources.routing import route_report_files as route_files
 from rxpulse.sources.tables import open_tables
@@ -91,17 +92,7 @@ def report_row_quarantine(spark: SparkSession, folder: str, settings: KpiSetting
 
 def latest_file_per_partition(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Winning file per domain, hospital and month, with kept and dropped rows."""
-    t = open_tables(spark, folder)
-    roster = kpis.staff_roster(spark, folder, settings)
-    holds = hold_ops.attribute_holds(clean_ops.hold_rows(t.hold, settings), roster).where("status = 'attributed'")
-    return audits.latest_file_per_partition(
-        {
-            "dispensing": clean_ops.dispensing_rows(t.dispensing, settings),
-            "stat": clean_ops.stat_rows(t.stat, settings),
-            "hold": holds,
-            "rx": rx_ops.attribute_rx(clean_ops.rx_rows(t.rx, settings), t.physician_rules, settings),
-        }
-    )
+    return audits.latest_file_per_partition(LandedReports(spark, folder, settings).files())
 
 
 def stock_quantity_issues(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT, out: str | None = None) -> DataFrame:
@@ -126,57 +117,53 @@ def physician_name_variants(spark: SparkSession, folder: str, settings: KpiSetti
     return audits.physician_name_variants(t.rx, t.physician_rules)
 
 
-def _summaries(spark: SparkSession, folder: str, settings: KpiSettings) -> dict[str, DataFrame]:
-    return {
-        "dispensing": kpis.dispensing_summary(spark, folder, settings),
-        "stat": kpis.stat_summary(spark, folder, settings),
-        "hold": kpis.hold_summary(spark, folder, settings),
-        "rx": kpis.rx_summary(spark, folder, settings),
-    }
-
-
-def _staged_summaries(spark: SparkSession, folder: str, settings: KpiSettings) -> dict[str, DataFrame]:
-    """The four summaries, computed once in one job and read back from a written table.
+def _staged_summaries(reports: LandedReports) -> dict[str, DataFrame]:
+    """The four summaries and the stock counts, computed in one job and read back from a written table.
 
-    The month axis reads all four and every dense branch reads one again;
-    without the written table each branch would rebuild every summary from
-    the raw reports. A summary holds one row per hospital and month, so the
-    table is small whatever the size of the reports.
+    A summary holds one row per hospital and month, so the table is small
+    whatever the size of the reports.
     """
-    return stage_together(_summaries(spark, folder, settings), "domain-summaries")
+    matched = rx_ops.match_inventory(reports.rx, reports.tables.med_map, reports.tables.stock_levels)
+    return stage_together(
+        {
+            "dispensing": disp.dispensing_summary(reports.dispensing),
+            "stat": stat_ops.stat_summary(reports.stat, reports.settings),
+            "hold": hold_ops.hold_summary(reports.holds),
+            "rx": rx_ops.rx_summary(reports.rx),
+            "stock": rx_ops.rx_availability(matched),
+        },
+        "domain-summaries",
+    )
 
 
 def month_axis(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
-    """Sorted months present in any domain's results, numbered from 1."""
-    return calendar.month_axis(list(_summaries(spark, folder, settings).values()))
+    """Sorted months present in any domain's results, numbered from 1, read from the file catalogue."""
+    return calendar.month_axis([LandedReports(spark, folder, settings).files()])
 
 
 def densify_months(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Every domain x hospital x axis month, flagging which pairs had data."""
-    summaries = _staged_summaries(spark, folder, settings)
+    summaries = _staged_summaries(LandedReports(spark, folder, settings))
+    stock = summaries.pop("stock").withColumnRenamed("inventory_matched_items", "stock_matched")
     axis = calendar.month_axis(list(summaries.values()))
     primary = {"dispensing": "orders", "stat": "orders", "hold": "holds", "rx": "items"}
-    stock = kpis.rx_availability(spark, folder, settings).withColumnRenamed(
-        "inventory_matched_items", "stock_matched"
-    )
     return calendar.densify_months(axis, summaries, primary, stock, settings)
 
 
 def site_month_overview(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """One flat row per hospital and axis month with each domain's headline figures."""
-    s = _staged_summaries(spark, folder, settings)
-    axis = calendar.month_axis(list(s.values()))
-    return calendar.site_month_overview(
-        axis, s["dispensing"], s["stat"], s["hold"], s["rx"], kpis.rx_availability(spark, folder, settings), settings
-    )
+    s = _staged_summaries(LandedReports(spark, folder, settings))
+    axis = calendar.month_axis([s[d] for d in clean_ops.DOMAINS])
+    return calendar.site_month_overview(axis, s["dispensing"], s["stat"], s["hold"], s["rx"], s["stock"], settings)
 
 
 def employee_cross_domain_activity(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Dispensing orders, urgent orders and holds per hospital, month and employee."""
+    reports = LandedReports(spark, folder, settings)
     return calendar.employee_cross_domain_activity(
-        kpis.dispensing_by_employee(spark, folder, settings),
-        kpis.stat_by_employee(spark, folder, settings),
-        kpis.hold_by_employee(spark, folder, settings),
+        disp.dispensing_by_employee(reports.dispensing, settings),
+        stat_ops.stat_by_employee(reports.stat, settings),
+        hold_ops.hold_by_employee(reports.holds),
     )
 
 
@@ -192,32 +179,30 @@ def rx_per_thousand(spark: SparkSession, folder: str, settings: KpiSettings = DE
 
 def approx_distinct_counts(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Approximate distinct patients and orders (prescriptions) per hospital and month."""
-    t = open_tables(spark, folder)
-    dispensing = disp.counted_dispensing_rows(t.dispensing, settings)
-    rx = rx_ops.counted_rx(clean_ops.rx_rows(t.rx, settings), t.physician_rules, settings)
-    return calendar.approx_distinct_counts(dispensing, "patient_id", "order_id", "dispensing").unionByName(
-        calendar.approx_distinct_counts(rx, "patient_id", "encounter_id", "rx")
+    reports = LandedReports(spark, folder, settings)
+    return calendar.approx_distinct_counts(reports.dispensing, "patient_id", "order_id", "dispensing").unionByName(
+        calendar.approx_distinct_counts(reports.rx, "patient_id", "encounter_id", "rx")
     )
 
 
 def ordered_store_lists(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Each employee's stores as one ordered list, for dispensing and STAT."""
-    grain = disp.dispensing_grain(disp.counted_dispensing_rows(open_tables(spark, folder).dispensing, settings))
-    stat_rows = stat_ops.counted_stat_rows(open_tables(spark, folder).stat, settings)
+    reports = LandedReports(spark, folder, settings)
     return lists.ordered_store_lists(
-        disp.dispensing_by_employee(grain, settings),
-        disp.dispensing_by_store(grain),
-        stat_ops.stat_by_employee(stat_rows, settings),
-        stat_ops.stat_by_store(stat_rows),
+        disp.dispensing_by_employee(reports.dispensing, settings),
+        disp.dispensing_by_store(reports.dispensing),
+        stat_ops.stat_by_employee(reports.stat, settings),
+        stat_ops.stat_by_store(reports.stat),
     )
 
 
 def ordered_breakdown_lists(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Ordered key lists of the STAT employee, hold employee and hold reason breakdowns."""
+    reports = LandedReports(spark, folder, settings)
     return lists.ordered_breakdown_lists(
-        kpis.stat_by_employee(spark, folder, settings),
-        kpis.hold_by_employee(spark, folder, settings),
-        kpis.hold_reasons(spark, folder, settings),
+        stat_ops.stat_by_employee(reports.stat, settings),
+        hold_ops.hold_by_employee(reports.holds),
+        hold_ops.hold_reasons(reports.holds, settings),
     )
 
 

@@ -7,8 +7,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from rxpulse.config import DEFAULT, KpiSettings
+from rxpulse.operators import dispensing as disp
+from rxpulse.operators import holds as hold_ops
 from rxpulse.operators import scorecards as sc
-from rxpulse.plans import kpis
+from rxpulse.operators import stat as stat_ops
+from rxpulse.plans.landed import LandedReports
 from rxpulse.session import run_folder
 from rxpulse.sources.tables import open_tables
 
@@ -22,11 +25,15 @@ def staff_activity_monthly(spark: SparkSession, folder: str, settings: KpiSettin
 
 def regular_staff_score(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Regular dispensing staff: performance 70 / STAT compliance 30, STAT dropped under 10 orders."""
+    return _regular_staff_score(LandedReports(spark, folder, settings))
+
+
+def _regular_staff_score(reports: LandedReports) -> DataFrame:
     return sc.regular_staff_score(
-        kpis.dispensing_by_employee(spark, folder, settings),
-        kpis.stat_by_employee(spark, folder, settings),
-        open_tables(spark, folder).staff_directory,
-        settings,
+        disp.dispensing_by_employee(reports.dispensing, reports.settings),
+        stat_ops.stat_by_employee(reports.stat, reports.settings),
+        reports.tables.staff_directory,
+        reports.settings,
     )
 
 
@@ -40,10 +47,11 @@ def kpi_weight_scores(
     """Regular staff under several weight settings; rejected settings are logged with their total."""
     for name, total in sc.weight_faults(weights).items():
         log.warning("weight setting %s rejected: weights must be 0 or more and total 100, not %s", name, total)
+    reports = LandedReports(spark, folder, settings)
     return sc.weighted_staff_scores(
-        regular_staff_score(spark, folder, settings),
-        kpis.dispensing_by_employee(spark, folder, settings),
-        kpis.hold_by_employee(spark, folder, settings),
+        _regular_staff_score(reports),
+        disp.dispensing_by_employee(reports.dispensing, settings),
+        hold_ops.hold_by_employee(reports.holds),
         weights,
         settings,
     )

@@ -45,17 +45,11 @@ def _process_batch(spark: SparkSession, store_root: str, settings: KpiSettings):
         stored = spark.read.parquet(rows_path)
         touched = stored.where(F.col("batch_id") == batch_id).select(*G).distinct()
         month_rows = stored.join(touched, G, "left_semi").drop("batch_id")
-        grain = disp.dispensing_grain(clean_ops.keep_winning_files(month_rows))
+        grain = disp.dispensing_grain(clean_ops.of_winning_files(month_rows, clean_ops.file_candidates(month_rows)))
         work = f"{store_root}/_work/batch-{batch_id}"
         grain.write.mode("overwrite").parquet(work)
         grain = spark.read.parquet(work)
-        _merge(
-            store,
-            "dispensing",
-            disp.dispensing_summary(grain),
-            {"employees": disp.dispensing_by_employee(grain, settings), "stores": disp.dispensing_by_store(grain)},
-            f"batch-{batch_id}",
-        )
+        _merge(store, "dispensing", grain, f"batch-{batch_id}", settings=settings)
 
     return handle
 

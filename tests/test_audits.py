@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rxpulse.operators import audits
+from rxpulse.operators import audits, cleaning
 
 DISPENSE = "row_no long, source_file string, event_time string, status string, employee string"
 JAN, COPY, FEB = "nrh_2026-01.xlsx", "nrh_2026-01 (1).xlsx", "nrh_2026-02.xlsx"
@@ -52,7 +52,8 @@ def test_unusable_rows_have_a_reason(reports):
 
 def test_greatest_file_name_wins_a_month(spark):
     rows = spark.createDataFrame([("NRH", "2026-01", f) for f in (JAN, COPY, COPY, FEB, FEB, FEB)] + [("WVH", "2026-01", COPY), ("WVH", "2026-01", JAN)], "site string, month string, source_file string")
-    got = {tuple(r) for r in audits.latest_file_per_partition({"stat": rows}).collect()}
+    files = cleaning.file_candidates(rows).selectExpr("'stat' AS domain", "*")
+    got = {tuple(r) for r in audits.latest_file_per_partition(files).collect()}
     assert got == {("stat", "NRH", "2026-01", FEB, 3, 3, 3), ("stat", "WVH", "2026-01", JAN, 2, 1, 1)}
 
 
