@@ -131,6 +131,42 @@ def workbook_rows(spark: SparkSession, folder: str, settings: KpiSettings = DEFA
     )
 
 
+#: How the intake names the reasons for which a workbook gave no rows.
+INTAKE_STATUS = {"no domain": "unrouted", "unreadable": "unreadable", "no header": "no_header", "no rows": "no_rows"}
+
+
+def _intake(attachments: DataFrame, blobs: DataFrame, settings: KpiSettings) -> DataFrame:
+    """``attachments`` with the ``status`` of their workbooks and the number of report ``rows`` in them."""
+    key = F.to_json(F.struct("message_id", "attachment_id", "filename"))
+    keyed = attachments.withColumn("source_file", key)
+    read = mail.with_content(keyed.dropDuplicates(["source_file"]), blobs).withColumn("domain", route(F.col("filename"), settings)[0])
+    rows, without = workbooks.report_rows(read.select(F.col("source_file").alias("filename"), "domain", "content"))
+    names = F.create_map(*[F.lit(x) for pair in INTAKE_STATUS.items() for x in pair])
+    states = rows.groupBy("source_file").agg(F.lit("read").alias("status"), F.count(F.lit(1)).alias("rows")).unionByName(
+        without.select("source_file", names[F.col("reason")].alias("status"), F.lit(0).cast("long").alias("rows"))
+    )
+    return keyed.join(states, "source_file").drop("source_file")
+
+
+def workbook_intake(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Each landed workbook's state, its report rows, and for a useless one the next mail with a readable copy.
+
+    Copies are unpacked only for names whose landed workbook is of no use. No
+    damaged file stops the others.
+    """
+    t = open_tables(spark, folder)
+    readable = t.read("workbook_blobs")
+    others = t.mail_blobs.join(readable, ["message_id", "attachment_id"], "left_anti")
+    blobs = readable.unionByName(others)
+    candidates = stage_once(mail.with_bodies(mail.workbook_candidates(spark, t.mail_messages, settings.report_extension), blobs), "attachments")
+    landed = stage_once(_intake(mail.earliest(candidates), blobs, settings), "intake")
+    useless = landed.where(~F.col("status").isin("read", "unrouted")).select("filename", F.struct(*mail.OCCURRENCE).alias("landed"))
+    later = candidates.join(useless, "filename").where(F.struct(*mail.OCCURRENCE) > F.col("landed")).drop("landed")
+    copies = mail.earliest(_intake(later, blobs, settings).where("status = 'read'"))
+    replacement = copies.select("filename", F.col("message_id").alias("replacement"))
+    return landed.join(replacement, "filename", "left").select("filename", "message_id", "status", "rows", "replacement")
+
+
 class MailedReports(ReportTables):
     """The tables of a folder, with the report rows of mailed workbooks in place of its report tables."""
 

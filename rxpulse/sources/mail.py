@@ -92,8 +92,12 @@ def first_landings(candidates: DataFrame, blobs: DataFrame) -> DataFrame:
 
     Only keys are read and ranked; ``with_content`` adds the bodies of those that are to land.
     """
-    with_body = candidates.join(blob_keys(blobs), ["message_id", "attachment_id"], "left_semi")
-    return earliest(with_body.select("filename", *OCCURRENCE))
+    return earliest(with_bodies(candidates, blobs))
+
+
+def with_bodies(candidates: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Name and place of the candidates that have a stored body."""
+    return candidates.join(blob_keys(blobs), ["message_id", "attachment_id"], "left_semi").select("filename", *OCCURRENCE)
 
 
 OCCURRENCE = ("received_at", "message_id", "path", "attachment_id")

@@ -10,12 +10,15 @@ task holds a workbook's bytes and its shared texts, but never its rows.
 from __future__ import annotations
 
 import io
+import lzma
 import posixpath
 import re
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
-from decimal import Decimal, InvalidOperation
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -147,8 +150,11 @@ class Workbook:
                         yield sheet, number, cells
 
 
-#: What a damaged or foreign file raises while it is unpacked.
-UNREADABLE = (zipfile.BadZipFile, ElementTree.ParseError, KeyError, ValueError, IndexError, AttributeError, OverflowError, InvalidOperation, NotImplementedError, EOFError)
+#: What a damaged, encrypted or foreign file raises while it is unpacked: by its container, its compressed data or its content.
+UNREADABLE = (
+    zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error, ElementTree.ParseError,
+    OSError, EOFError, RuntimeError, LookupError, ValueError, ArithmeticError, AttributeError, TypeError,
+)
 
 
 def sheet_rows(workbooks: DataFrame) -> DataFrame:

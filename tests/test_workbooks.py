@@ -91,6 +91,35 @@ def test_rows_of_every_sheet_and_workbooks_without_any(spark):
     }
 
 
+def damaged(content: bytes) -> dict[str, bytes]:
+    """The workbook compressed and then damaged in many ways, by name: cut short, with changed bytes, and marked as encrypted."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as new:
+        for name in old.namelist():
+            new.writestr(name, old.read(name))
+    packed = out.getvalue()
+    found = {f"hold cut {n}.xlsx": packed[:n] for n in range(0, len(packed), 97)}
+    for n in range(0, len(packed), 11):
+        found[f"hold byte {n}.xlsx"] = packed[:n] + bytes([packed[n] ^ 0x5A]) + packed[n + 1 :]
+    locked = bytearray(packed)
+    for mark, at in ((b"PK\x03\x04", 6), (b"PK\x01\x02", 8)):
+        place = packed.find(mark)
+        while place >= 0:
+            locked[place + at] |= 1
+            place = packed.find(mark, place + 4)
+    return {**found, "hold locked.xlsx": bytes(locked)}
+
+
+def test_damaged_workbooks_are_listed_and_stop_nothing(spark):
+    good = workbook({1: ["HOLD DATE", "HOLD BY", "HOLDREASON"], 2: ["05/01/2026", "ANA", "Dose"]})
+    books = [(name, "hold", content) for name, content in damaged(good).items()]
+    found, without = report_rows(spark.createDataFrame([*books, ("hold.xlsx", "hold", good)], "filename string, domain string, content binary"))
+    rows, reasons = {r.source_file for r in found.collect()}, {r.source_file: r.reason for r in without.collect()}
+    assert "hold.xlsx" in rows and reasons["hold locked.xlsx"] == "unreadable"
+    assert all(reasons[name] == "unreadable" for name, _, _ in books if " cut " in name)
+    assert rows | set(reasons) == {name for name, _, _ in books} | {"hold.xlsx"}
+
+
 @pytest.fixture()
 def mailbox(spark, tmp_path):
     """A function that stores a folder of mails, each (id, file name, workbook)."""
@@ -122,3 +151,19 @@ def test_mail_is_refreshed_into_published_months(spark, tmp_path, mailbox):
     assert figures(more) == after == figures(more)
     assert [tuple(r) for r in spark.read.parquet(f"{root}/landing/_no_rows").collect()] == [("letter.xlsx", "no domain")]
     assert spark.read.text(f"{root}/store/documents").count() == 4 * 2 * 2
+
+
+def test_useless_workbooks_name_a_later_readable_copy(spark, mailbox):
+    header = ["HOLD DATE", "HOLD BY", "HOLDREASON"]
+    good, bare = workbook({1: header, 2: ["05/01/2026", "ANA", "Dose"]}), workbook({1: header})
+    mails = [
+        ("m1", "hold.xlsx", b"no workbook"), ("m2", "hold.xlsx", bare), ("m3", "hold.xlsx", good), ("m4", "hold.xlsx", good),
+        ("m5", "hold_b.xlsx", good), ("m6", "hold_b.xlsx", bare), ("m7", "hold_c.xlsx", bare), ("m8", "letter.xlsx", good), ("m9", "hold_d.xlsx", workbook({1: ["x"]})),
+    ]
+    folder = mailbox(mails)
+    spark.createDataFrame([("m1", "a", base64.urlsafe_b64encode(good).decode())], "message_id string, attachment_id string, data string").write.parquet(f"{folder}/mail_blobs.parquet")
+    got = {r.filename: tuple(r)[1:] for r in mailroom.workbook_intake(spark, folder).collect()}
+    assert got == {
+        "hold.xlsx": ("m1", "unreadable", 0, "m3"), "hold_b.xlsx": ("m5", "read", 1, None), "hold_c.xlsx": ("m7", "no_rows", 0, None),
+        "letter.xlsx": ("m8", "unrouted", 0, None), "hold_d.xlsx": ("m9", "no_header", 0, None),
+    }
