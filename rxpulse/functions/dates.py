@@ -55,6 +55,17 @@ def event_month(c: Column) -> Column:
     return F.date_format(event_date(c), "yyyy-MM")
 
 
+def event_seconds(c: Column) -> Column:
+    """Seconds from 1970 to an exported event time, or null when it does not read or has no time of day."""
+    clock = r"(\d{1,2}):(\d\d)(?::(\d\d))?\s*([AaPp]?)[Mm]?$"
+    part = lambda i: F.regexp_extract(strip_ws(c), clock, i)
+    number = lambda i: F.coalesce(part(i).try_cast("long"), F.lit(0))
+    half = F.upper(part(4))
+    hour = F.when(half == "", number(1)).otherwise(number(1) % 12 + F.when(half == "P", 12).otherwise(0))
+    day = F.unix_date(event_date(c)).cast("long")
+    return F.when(part(1) != "", day * 86400 + hour * 3600 + number(2) * 60 + number(3))
+
+
 def with_event_month(df: DataFrame, source: str = "event_time", out: str = "month") -> DataFrame:
     """Add column ``out``: the yyyy-MM of text column ``source``, or null."""
     return df.withColumn(out, event_month(F.col(source)))

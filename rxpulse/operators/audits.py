@@ -28,7 +28,7 @@ from rxpulse.functions import (
     strip_ws,
     usable_minutes,
 )
-from rxpulse.operators.cleaning import first_value
+from rxpulse.operators.cleaning import CLEAN_REPORT_ROWS_SQL, first_value
 from rxpulse.operators.prescriptions import current_med_map, current_stock, physician_rules
 from rxpulse.sources.routing import with_route
 
@@ -178,6 +178,27 @@ def latest_file_per_partition(files: DataFrame) -> DataFrame:
     )
 
 
+def late_file_losses(candidates: dict[str, DataFrame], records: dict[str, str]) -> DataFrame:
+    """Records of all files and of the winning one per (domain, site, month), and the file that holds the most.
+
+    ``candidates`` are the usable rows of all files by domain, ``records`` names
+    the column that tells a domain's records apart; null is one record.
+    """
+    keys = ["domain", "site", "month"]
+    held = _union([
+        rows.select(F.lit(domain).alias("domain"), "site", "month", "source_file", F.col(records[domain]).alias("record")).distinct()
+        for domain, rows in candidates.items()
+    ])
+    reported = held.drop("source_file").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("reported"))
+    files = held.groupBy(*keys, "source_file").agg(F.count(F.lit(1)).alias("records"))
+    best = files.groupBy(*keys).agg(
+        F.max_by("records", "source_file").alias("published"),
+        F.max(F.struct("records", "source_file"))["source_file"].alias("fullest_file"),
+    )
+    lost = (F.col("reported") - F.col("published")).alias("lost")
+    return reported.join(best, keys).select(*keys, "reported", "published", lost, "fullest_file")
+
+
 def stock_quantity_issues(stock: DataFrame) -> DataFrame:
     """Stock rows the availability check cannot use as given, with the first reason that applies."""
     code = strip_ws(F.col("code"))
@@ -232,3 +253,27 @@ def physician_name_variants(items: DataFrame, rules: DataFrame) -> DataFrame:
         "rule_site",
         F.when(F.col("rule_site").isNotNull(), F.col("type_contains").isNotNull()).alias("conditional"),
     )
+
+
+# Reference SQL (DuckDB) over the report views.
+
+LATE_FILE_LOSSES_SQL = CLEAN_REPORT_ROWS_SQL + """,
+held AS (
+  SELECT 'dispensing' AS domain, site, month, source_file, order_id AS record FROM d_all
+  UNION SELECT 'stat', site, month, source_file, order_id FROM s_all
+  UNION SELECT 'hold', h_all.site, h_all.month, h_all.source_file, order_id FROM h_all JOIN hold_rows USING (row_no)
+  UNION SELECT 'rx', site, month, source_file, encounter_id FROM r_site
+),
+every AS (
+  SELECT domain, site, month, count(*) AS reported
+  FROM (SELECT DISTINCT domain, site, month, record FROM held) GROUP BY ALL
+),
+files AS (SELECT domain, site, month, source_file, count(*) AS n FROM held GROUP BY ALL),
+winners AS (SELECT domain, site, month, arg_max(n, source_file) AS published FROM files GROUP BY ALL),
+fullest AS (
+  SELECT domain, site, month, source_file AS fullest_file FROM files
+  QUALIFY row_number() OVER (PARTITION BY domain, site, month ORDER BY n DESC, source_file DESC) = 1
+)
+SELECT domain, site, month, reported, published, reported - published AS lost, fullest_file
+FROM every JOIN winners USING (domain, site, month) JOIN fullest USING (domain, site, month)
+"""

@@ -20,7 +20,7 @@ window's shuffle).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rxpulse.config import DEFAULT, KpiSettings
@@ -66,16 +66,17 @@ def counted_rx(items: DataFrame, rules: DataFrame, settings: KpiSettings = DEFAU
     return keep_winning_files(attribute_rx(items, rules, settings))
 
 
+def quantity(c: str) -> Column:
+    """A quantity cell as a double; what is no finite number counts as 0."""
+    v = read_number(strip_ws(F.col(c)))
+    return F.when(F.abs(v) <= F.lit(1.7976931348623157e308), v).otherwise(F.lit(0.0))
+
+
 def current_stock(stock: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One row per trimmed stock code, the greatest row_no winning; quantities parsed leniently.
 
     ``by`` names columns that tell snapshots apart, each of which has its own row per code.
     """
-
-    def qty(c: str):
-        v = read_number(strip_ws(F.col(c)))
-        return F.when(F.abs(v) <= F.lit(1.7976931348623157e308), v).otherwise(F.lit(0.0))
-
     latest = (
         stock.withColumn("code", strip_ws(F.col("code")))
         .where(F.col("code").isNotNull() & (F.col("code") != ""))
@@ -83,7 +84,7 @@ def current_stock(stock: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         .agg(F.max_by(F.struct("lc_qty", "mosool_qty"), "row_no").alias("w"))
     )
     return latest.select(
-        *by, "code", qty("w.lc_qty").alias("lc_qty"), qty("w.mosool_qty").alias("mosool_qty")
+        *by, "code", quantity("w.lc_qty").alias("lc_qty"), quantity("w.mosool_qty").alias("mosool_qty")
     ).withColumn("available", (F.col("lc_qty") + F.col("mosool_qty")) > 0)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxpulse.config import DEFAULT, KpiSettings
-from rxpulse.operators import audits, calendar, lists, publication, suggestions
+from rxpulse.operators import audits, calendar, lists, publication, stock_history, suggestions, workload
 from rxpulse.operators import cleaning as clean_ops
 from rxpulse.operators import dispensing as disp
 from rxpulse.operators import holds as hold_ops
@@ -95,6 +95,36 @@ def latest_file_per_partition(spark: SparkSession, folder: str, settings: KpiSet
     return audits.latest_file_per_partition(LandedReports(spark, folder, settings).files())
 
 
+def late_file_losses(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Records that some file reports for a month but the winning file does not."""
+    reports = LandedReports(spark, folder, settings)
+    candidates = {
+        "dispensing": reports.dispensing_candidates,
+        "stat": reports.stat_candidates,
+        "hold": reports.attributed_holds.where("status = 'attributed'"),
+        "rx": reports.rx_candidates,
+    }
+    return audits.late_file_losses(candidates, {"dispensing": "order_id", "stat": "order_id", "hold": "order_id", "rx": "encounter_id"})
+
+
+def shared_hold_recovery(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """A hospital for each hold whose employee works at both: where they dispensed last before it."""
+    reports = LandedReports(spark, folder, settings)
+    duty = workload.duty_days(reports.tables.dispensing, settings)
+    return workload.shared_hold_recovery(reports.attributed_holds.where("status = 'shared'"), duty)
+
+
+def stat_queue_load(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Turnaround compliance per hospital and store by how many urgent orders were still open."""
+    return workload.stat_queue_load(open_tables(spark, folder).stat, settings)
+
+
+def stock_cover(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
+    """Days that each stocked code lasts at the rate of the last 90 days."""
+    t = open_tables(spark, folder)
+    return stock_history.stock_cover(t.dispensing, t.med_map, t.stock_levels)
+
+
 def stock_quantity_issues(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT, out: str | None = None) -> DataFrame:
     """Stock snapshot rows whose code or quantities cannot be used as given, written to a review table."""
     return _kept(audits.stock_quantity_issues(open_tables(spark, folder).stock_levels), "stock-review", out, [])

@@ -9,8 +9,8 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same
-from rxpulse.operators import cleaning, dispensing, holds, prescriptions, stat
-from rxpulse.plans import kpis
+from rxpulse.operators import audits, cleaning, dispensing, holds, prescriptions, stat, stock_history, workload
+from rxpulse.plans import kpis, reports
 
 CASES = [
     ("dispensing_summary", kpis.dispensing_summary, dispensing.DISPENSING_SUMMARY_SQL),
@@ -35,6 +35,10 @@ CASES = [
     ("rx_site_attribution", kpis.rx_site_attribution, prescriptions.RX_SITE_ATTRIBUTION_SQL),
     ("rx_inventory_match", kpis.rx_inventory_match, prescriptions.RX_INVENTORY_MATCH_SQL),
     ("current_stock", kpis.current_stock, prescriptions.CURRENT_STOCK_SQL),
+    ("late_file_losses", reports.late_file_losses, audits.LATE_FILE_LOSSES_SQL),
+    ("stock_cover", reports.stock_cover, stock_history.STOCK_COVER_SQL),
+    ("shared_hold_recovery", reports.shared_hold_recovery, workload.SHARED_HOLD_RECOVERY_SQL),
+    ("stat_queue_load", reports.stat_queue_load, workload.STAT_QUEUE_LOAD_SQL),
     ("current_med_map", kpis.current_med_map, prescriptions.CURRENT_MED_MAP_SQL),
 ]
 
