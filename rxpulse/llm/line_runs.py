@@ -95,6 +95,23 @@ def repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
     )
 
 
+def covered_lines(runs: Column) -> Column:
+    """Numbers of the lines in any of the ``runs`` (first line, lines; in order). Overlapping runs are merged first."""
+    stretch = lambda first, end: F.struct(first.alias("first"), end.alias("end"))
+    none = F.array().cast("array<struct<first: bigint, end: bigint>>")
+    nowhere = F.lit(-1).cast("long")
+    state = lambda done, first, end: F.struct(done.alias("done"), first.alias("first"), end.alias("end"))
+    finished = lambda s: F.when(s["end"] < 0, s["done"]).otherwise(F.concat(s["done"], F.array(stretch(s["first"], s["end"]))))
+
+    def extend(s: Column, run: Column) -> Column:
+        end = run["first"] + run["lines"]
+        longer = state(s["done"], s["first"], F.greatest(s["end"], end))
+        return F.when(run["first"] <= s["end"], longer).otherwise(state(finished(s), run["first"], end))
+
+    merged = F.reduce(runs, state(none, nowhere, nowhere), extend, finished)
+    return F.flatten(F.transform(merged, lambda r: F.sequence(r["first"], r["end"] - 1)))
+
+
 def drop_repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
     """The documents with repeated runs deleted from ``text`` and their line numbers in ``removed_lines``.
 
@@ -104,9 +121,7 @@ def drop_repeated_runs(documents: DataFrame, min_words: int = 50) -> DataFrame:
     runs = repeated_runs(documents, min_words).select(
         F.col("doc_id").alias("_run_doc"),
         F.col("body").alias("_run_body"),
-        F.array_sort(
-            F.array_distinct(F.flatten(F.transform("runs", lambda r: F.sequence(r["first"], r["first"] + r["lines"] - 1))))
-        ).alias("removed_lines"),
+        covered_lines(F.col("runs")).alias("removed_lines"),
     )
     same_text = (F.col("doc_id") == F.col("_run_doc")) & (F.xxhash64("text") == F.col("_run_body"))
     joined = documents.select(*columns).join(runs, same_text, "left").drop("_run_doc", "_run_body")

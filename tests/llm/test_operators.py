@@ -79,6 +79,13 @@ def test_repeated_line_runs_equal_brute_force(spark):
     assert all(got[d].text == "\n".join(x for i, x in enumerate(t.split("\n")) if i not in removed[d]) for d, t in docs if t is not None)
 
 
+def test_many_blank_lines_before_a_repeated_passage(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    docs = [(1, "\n" * 30_000 + passage), (2, "\n" * 30_000 + passage + "\nend")]
+    got = {r.doc_id: (len(r.removed_lines), r.text) for r in line_runs.drop_repeated_runs(frame(spark, docs), 50).collect()}
+    assert got == {1: (0, docs[0][1]), 2: (30_001, "end")}
+
+
 def test_texts_that_share_an_id_keep_their_lines(spark):
     passage = "one two three four\nfive six seven"
     docs = [(1, passage), (1, passage), (1, passage + "\nend"), (2, "start\n" + passage), (None, passage), (3, passage + "\n" + passage)]
