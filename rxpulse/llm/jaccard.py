@@ -3,12 +3,14 @@
 One minus the Jaccard similarity of two sets is a distance that obeys the
 triangle inequality. The join uses that in four steps:
 
-* Pivots: shingles have one order over the whole corpus, crowded ones last.
-  Two sets within the wanted distance share one of their first shingles, so
-  every such shingle makes the text with the smallest id among its holders a
-  pivot, and each holder enters that pivot's region. Near texts always meet.
-* Regions too large for a task are cut into blocks, and every pair of blocks
-  becomes a region of its own.
+* Sieve: of the first quarter of two near sets' shingles, in hash order, a
+  known part is shared. Texts that share less with all others are done.
+* Pivots: the shingles of the remaining texts are ordered by how many of them
+  hold each. Two near sets share one of their rarest fifth (of the first two
+  fifths in hash order, which is enough). So every such
+  shingle makes the text with the smallest id among its holders a pivot, and
+  each holder enters that pivot's region: near texts always meet. Regions too
+  large for a task are cut into blocks, and each pair of blocks is a region.
 * Inside a region, members go to the nearest of a few pivots. A member near
   the boundary of another pivot's Voronoi cell enters that cell too: it is
   copied where its distance exceeds the nearest by at most twice the radius.
@@ -31,8 +33,10 @@ from rxpulse.llm.components import connect, join_labels
 from rxpulse.llm.simhash import Groups
 from rxpulse.llm.text import read_documents, written
 
-#: A shingle that more texts than this hold among their first ones moves to the end of the order.
-CROWD = 64
+#: Shingles with this many holders or more are equally common in the order, so that no task keeps more of them.
+CROWD = 4096
+#: Bits of the filter that spares most other texts a second reading.
+FILTER_BITS = 1 << 24
 #: Shingles that a region may hold before it is cut into blocks.
 REGION = 4_000_000
 PIVOTS = 4
@@ -65,81 +69,128 @@ def shingle_set(text: str | None, words: int, known: WordHashes) -> np.ndarray:
     return np.unique(mixed ^ (mixed >> np.uint64(32)))
 
 
-def shingle_sets(texts: DataFrame, words: int, share: float = 1.0) -> DataFrame:
-    """``doc_id``, ``text_id``, the number of distinct shingles and the first ``share`` of them (one at least)."""
+def shingle_sets(texts: DataFrame, words: int, share: float = 1.0, wanted: np.ndarray | None = None) -> DataFrame:
+    """``doc_id``, ``text_id``, the number ``n`` of distinct shingles and the first ``share`` of them (one at least).
+
+    A text that recurs in a partition has its shingles listed once. Texts
+    outside the filter ``wanted`` are left out.
+    """
     kind = texts.schema["doc_id"].dataType.simpleString()
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
+        known, seen = WordHashes(), set()
         for batch in rows:
-            sets = [shingle_set(x.as_py(), words, known) for x in batch.column("text")]
-            held = [s[: int(len(s) * share) + 1].view(np.int64) for s in sets]
-            ends = np.cumsum([0, *map(len, held)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*held, np.zeros(0, np.int64)])))
-            sizes = pa.array([len(s) for s in sets], pa.int64())
+            if wanted is not None:
+                batch = batch.filter(pa.array(may_hold(wanted, batch.column("text_id").to_numpy())))
+            sizes, held = [], [np.zeros(0, np.int64)]
+            for text, text_id in zip(batch.column("text"), batch.column("text_id").to_pylist(), strict=True):
+                codes = shingle_set(text.as_py(), words, known)
+                sizes.append(len(codes))
+                held.append(codes[: 0 if text_id in seen else int(len(codes) * share + 1e-9) + 1].view(np.int64))
+                seen.add(text_id)
+            ends = np.cumsum([len(h) for h in held]).astype(np.int32)
+            arrays = [pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(held)))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("text_id"), sizes, lists], ["doc_id", "text_id", "n", "shingles"]
+                [batch.column("doc_id"), batch.column("text_id"), *arrays], ["doc_id", "text_id", "n", "shingles"]
             )
 
     return texts.select("doc_id", "text_id", "text").mapInArrow(batches, f"doc_id {kind}, text_id long, n long, shingles array<long>")
 
 
-def first_shingles(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """(``text_id``, ``shingle``): as many first shingles of each text as a near text can lack, and one more.
+def filter_of(ids: DataFrame) -> np.ndarray:
+    """A bit for each hash value among the ``text_id``; the size is fixed."""
+    at = F.pmod("text_id", F.lit(FILTER_BITS))
+    bit = F.expr("shiftleft(1L, cast(at % 64 AS int))")
+    words = ids.select(at.alias("at")).groupBy(F.floor(F.col("at") / 64).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    for word, value in words.collect():  # FILTER_BITS / 64 rows at most
+        bits[word] = value
+    return bits
 
-    ``sets`` holds the first shingles in plain order, half as many again as
-    needed. Texts in which crowded ones take up that margin are read once more.
-    """
-    held = sets.select("text_id", F.explode("shingles").alias("shingle"))
-    crowded = written(held.groupBy("shingle").count().where(F.col("count") > CROWD).select("shingle"), "crowded-shingles")
-    need = F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1
-
-    def split(found: DataFrame) -> DataFrame:
-        common = (
-            found.select("text_id", F.explode("shingles").alias("shingle"))
-            .join(crowded, "shingle", "left_semi")
-            .groupBy("text_id")
-            .agg(F.sort_array(F.collect_set("shingle")).alias("common"))
-        )
-        joined = found.join(common, "text_id", "left").withColumn("common", F.coalesce("common", F.array().cast("array<long>")))
-        return joined.withColumn("rare", F.array_except("shingles", "common"))
-
-    ordered = written(split(sets).select("text_id", "doc_id", "n", F.slice("rare", 1, need).alias("rare"), need.alias("need")), "first-shingles")
-    enough = F.size("rare") >= F.col("need")
-    short = texts_of(docs, ordered.where(~enough).select("text_id", "doc_id"))
-    again = split(shingle_sets(short, words).dropDuplicates(["text_id"]))
-    every = ordered.where(enough).select("text_id", "rare").union(
-        again.select("text_id", F.slice(F.concat("rare", "common"), 1, need))
-    )
-    return every.select("text_id", F.explode("rare").alias("shingle"))
+
+def may_hold(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    at = ids % FILTER_BITS
+    return (bits[at // 64] >> (at % 64)) & 1 == 1
 
 
-def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The documents that stand for the ``wanted`` texts."""
-    wanted = wanted.select(F.col("text_id").alias("_text"), F.col("doc_id").alias("_doc"))
-    return docs.join(wanted, (docs["text_id"] == F.col("_text")) & docs["doc_id"].eqNullSafe(F.col("_doc")), "left_semi")
+def shared_shingles(sets: DataFrame) -> DataFrame:
+    """(``text_id``, ``shingle``, ``holders``, ``pivot``) for every listed shingle that several texts hold.
 
+    ``holders`` counts them up to ``CROWD``; ``pivot`` is the smallest text_id.
+    """
+
+    def found(shingles: np.ndarray, texts: np.ndarray) -> pa.RecordBatch:
+        first = np.flatnonzero(np.r_[True, shingles[1:] != shingles[:-1]][: len(shingles)])
+        sizes = np.diff(np.r_[first, len(shingles)])
+        holders, pivot = np.repeat(np.minimum(sizes, CROWD), sizes), np.repeat(texts[first], sizes)
+        shared = holders > 1
+        return batch_of(texts[shared], shingles[shared], holders[shared], pivot[shared])
 
-def pivot_regions(shingles: DataFrame) -> DataFrame:
-    """(``region``, ``text_id``) for all texts that share a first shingle; a region is named by its pivot."""
+    def batch_of(*columns: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["text_id", "shingle", "holders", "pivot"])
 
-    def holders(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingle = pivot = None
+    def scan(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((2, 0), np.int64)  # holders of the last shingle so far
+        last, crowded = None, None  # the last row, and shingle and pivot of a crowd that is passed on at once
         for batch in rows:
             if not batch.num_rows:
                 continue
-            keys, texts = (batch.column(c).to_numpy() for c in ("shingle", "text_id"))
-            new = np.r_[shingle is None or keys[0] != shingle, keys[1:] != keys[:-1]]
-            run = np.cumsum(new)
-            pivots = np.r_[texts[:1] if pivot is None else pivot, texts[new]][run]
-            shingle, pivot = keys[-1], pivots[-1]
-            other = pivots != texts
-            pairs = np.unique(np.stack([pivots[other], texts[other]]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["region", "text_id"])
+            new = np.stack([batch.column("shingle").to_numpy(), batch.column("text_id").to_numpy()])
+            again = np.r_[last is not None and (new[:, 0] == last).all(), (new[:, 1:] == new[:, :-1]).all(axis=0)]
+            last, new = new[:, -1], new[:, ~again]
+            if crowded is not None:
+                same = new[0] == crowded[0]
+                texts, new = new[1, same], new[:, ~same]
+                yield batch_of(texts, np.full(len(texts), crowded[0]), np.full(len(texts), CROWD), np.full(len(texts), crowded[1]))
+            if not new.shape[1]:
+                continue
+            held, crowded = np.concatenate([held, new], axis=1), None
+            cut = np.searchsorted(held[0], held[0, -1])
+            yield found(*held[:, :cut])
+            held = held[:, cut:]
+            if held.shape[1] >= CROWD:
+                yield found(*held)
+                held, crowded = held[:, :0], held[:, 0]
+        yield found(*held)
+
+    listed = sets.select("text_id", F.explode("shingles").alias("shingle"))
+    spread = listed.repartition("shingle").sortWithinPartitions("shingle", "text_id")
+    return spread.mapInArrow(scan, "text_id long, shingle long, holders long, pivot long")
+
 
-    spread = shingles.repartition("shingle").sortWithinPartitions("shingle", "text_id")
-    members = written(spread.mapInArrow(holders, "region long, text_id long").distinct(), "region-members")
-    return members.union(members.select("region", F.col("region")).distinct())
+def sharing_texts(held: DataFrame, lacking: float) -> DataFrame:
+    """(``text_id``, ``n``) of texts that share as much as near ones must among their first shingles.
+
+    A set lacks at most ``lacking`` of a near one, so of the first 1.25 times
+    that many shingles over a fifth is shared.
+    """
+    first = F.slice("shingles", 1, F.floor(F.col("n") * 1.25 * lacking + 1e-9).cast("int") + 1).alias("shingles")
+    sizes = held.where("n > 0").groupBy("text_id").agg(F.max("n").alias("n"))
+    counts = shared_shingles(held.where("n > 0").select("text_id", first)).groupBy("text_id").count()
+    return counts.join(sizes, "text_id").where(F.col("count") > F.floor(F.col("n") * 0.25 * lacking - 1e-6)).select("text_id", "n")
+
+
+def pivot_regions(held: DataFrame, near: DataFrame, lacking: float) -> DataFrame:
+    """(``region``, ``text_id``, ``n``) for the ``near`` texts that share one of their rarest shingles; the pivot names the region.
+
+    ``held`` lists twice as many shingles as a near text can lack. Of those, one
+    more than it can lack, and one for rounding, must include a common one.
+    """
+    bits = filter_of(near)
+
+    def pick(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            yield batch.filter(pa.array(may_hold(bits, batch.column("text_id").to_numpy())))
+
+    listed = held.where("n > 0").select("text_id", "shingles").mapInArrow(pick, "text_id long, shingles array<long>")
+    rarest = F.sort_array(F.collect_list(F.struct("holders", "shingle", "pivot"))).alias("shared")
+    shared = shared_shingles(listed).groupBy("text_id").agg(rarest).join(near, "text_id")
+    alone = F.floor(F.col("n") * 2 * lacking + 1e-9) + 1 - F.size("shared")
+    need = (F.floor(F.col("n") * lacking + 1e-9) + 2 - alone).cast("int")
+    regions = shared.where(need > 0).select(
+        F.explode(F.array_distinct(F.slice("shared", 1, need)["pivot"])).alias("region"), "text_id", "n"
+    )
+    return written(regions, "regions")
 
 
 def overlaps(pivot: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
@@ -184,11 +235,11 @@ def join_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 def region_links(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (``a``, ``b``) between texts that connect all near texts of each region."""
-    sized = regions.join(sets.select("text_id", "n"), "text_id")
     blocks = F.ceil(F.sum("n") / REGION).cast("int").alias("blocks")
-    blocks = sized.groupBy("region").agg(blocks, F.count(F.lit(1)).alias("members")).where("members > 1")
+    blocks = regions.groupBy("region").agg(blocks, F.count(F.lit(1)).alias("members")).where("members > 1")
     own = F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int")
-    cut = regions.join(blocks, "region").select("region", "text_id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    cut = regions.join(blocks, "region").select("region", "text_id", own.alias("own"), others)
     placed = cut.select("text_id", F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("region"))
 
     def link(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,11 +281,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     are ignored. Texts and shingles are told apart by 64-bit hashes.
     """
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
-    held = written(shingle_sets(docs, words, share=1.5 * (1 - percent / 100)), "shingle-sets")
-    texts = held.where("n > 0").dropDuplicates(["text_id"])
-    regions = pivot_regions(first_shingles(docs, texts, words, percent))
-    wanted = texts.select("text_id", "doc_id").join(regions.select("text_id").distinct(), "text_id", "left_semi")
-    sets = written(shingle_sets(texts_of(docs, wanted), words).dropDuplicates(["text_id"]), "region-sets")
+    lacking = 1 - percent / 100
+    held = written(shingle_sets(docs, words, share=2 * lacking), "shingle-sets")
+    regions = pivot_regions(held, written(sharing_texts(held, lacking), "sharing-texts"), lacking)
+    peopled = regions.groupBy("region").count().where("count > 1").select("region")
+    regions = written(regions.join(peopled, "region", "left_semi"), "peopled-regions")
+    members = regions.select("text_id").distinct()
+    sets = shingle_sets(docs, words, wanted=filter_of(members)).where(F.size("shingles") > 0)
+    sets = written(sets.join(members, "text_id", "left_semi").dropDuplicates(["text_id"]), "region-sets")
     labels = connect(region_links(regions, sets, percent))
 
     ids = held.where("n > 0").groupBy("text_id").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("copies"))

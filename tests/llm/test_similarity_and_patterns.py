@@ -30,7 +30,7 @@ def jaccard_groups(rows):
     return [(doc_id, len(s), least[g]) for (doc_id, _), s, g in zip(rows, sets, group, strict=True)]
 
 
-@pytest.mark.parametrize(("crowd", "region"), [(64, 4_000_000), (3, 3000)])
+@pytest.mark.parametrize(("crowd", "region"), [(4096, 4_000_000), (3, 3000)])
 def test_jaccard_groups_equal_all_pairs(spark, monkeypatch, crowd, region):
     monkeypatch.setattr(jaccard, "CROWD", crowd)
     monkeypatch.setattr(jaccard, "REGION", region)
