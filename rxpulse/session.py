@@ -1,8 +1,8 @@
 """Session settings and the shared work folder of the jobs.
 
 ``build_session`` is for command-line runs; jobs take whatever session they
-are given. Settings that matter for correctness are checked, not assumed:
-months are never shifted by time zones because the session zone is UTC.
+are given. Event times are text and are read as written; timestamp columns are
+read in the session's time zone, which ``build_session`` sets to UTC.
 
 Jobs that cut lineage or keep streaming progress write under the cluster's
 shared checkpoint folder (``spark.checkpoint.dir``), never a machine-local
