@@ -11,15 +11,17 @@ and the JSON lines are unioned.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rxpulse.config import DEFAULT, KpiSettings
 from rxpulse.operators import lists
 from rxpulse.plans.refresh import SUMMARY_COLUMNS, Store, densified_summary, run_monthly, store_month_axis
-from rxpulse.session import run_folder
+from rxpulse.session import is_missing, run_folder
 
 G = ["site", "month"]
 
@@ -73,18 +75,44 @@ def document_lines(store: Store, refreshed_at: Column | None = None, settings: K
     return reduce(DataFrame.unionByName, [domain_documents(store, d, refreshed_at, settings, axis) for d in SUMMARY_COLUMNS])
 
 
+VERSIONS = "number long, folder string"
+
+
+def _versions(spark: SparkSession, out: str) -> DataFrame:
+    try:
+        return spark.read.schema(VERSIONS).parquet(f"{out}/versions")
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return spark.createDataFrame([], VERSIONS)
+
+
 def export_json(store: Store, out: str, refreshed_at: Column | None = None, settings: KpiSettings = DEFAULT) -> str:
-    """Write the JSON lines under ``out`` (text files, one document per line); returns ``out``."""
-    document_lines(store, refreshed_at, settings).select("json").write.mode("overwrite").text(out)
+    """Publish the documents under ``out`` as a new version (text files, one document per line); returns ``out``.
+
+    Each version has its own folder. It counts from the moment its entry, a
+    single file, appears in the list of versions, so readers never see a part
+    of it, and a publication that stopped before changes nothing.
+    """
+    spark, folder = store.spark, uuid.uuid4().hex
+    document_lines(store, refreshed_at, settings).select("json").write.text(f"{out}/{folder}")
+    number = (_versions(spark, out).agg(F.max("number")).first()[0] or 0) + 1
+    spark.createDataFrame([(number, folder)], VERSIONS).coalesce(1).write.mode("append").parquet(f"{out}/versions")
     return out
 
 
+def published_documents(spark: SparkSession, out: str) -> DataFrame:
+    """The documents (``json``) of the last complete version under ``out``."""
+    last = _versions(spark, out).agg(F.max_by("folder", "number")).first()[0]
+    return spark.read.schema("json string").text(f"{out}/{last}") if last else spark.createDataFrame([], "json string")
+
+
 def dashboard_export(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Run the whole refresh into a fresh store, publish the documents, and return the published lines."""
     root = run_folder(spark, "dashboard")
     store = run_monthly(spark, folder, f"{root}/store", settings)
     out = export_json(store, f"{root}/documents", settings=settings)
-    return spark.read.text(out).withColumnRenamed("value", "json")
+    return published_documents(spark, out)
 
 
 def monthly_refresh(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT, store_root: str | None = None) -> DataFrame:

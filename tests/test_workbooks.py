@@ -12,7 +12,7 @@ from xml.sax.saxutils import escape
 import pytest
 
 from helpers import empty_reports, write_table
-from rxpulse.plans import mailroom
+from rxpulse.plans import export, mailroom
 from rxpulse.sources.workbooks import date_text, plain_number, report_rows
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -150,7 +150,7 @@ def test_mail_is_refreshed_into_published_months(spark, tmp_path, mailbox):
     more = mailbox([*mails, ("m3", "nrh_2.xlsx", later), ("m4", "hold.xlsx", holds), ("m5", "letter.xlsx", later)])
     assert figures(more) == after == figures(more)
     assert [tuple(r) for r in spark.read.parquet(f"{root}/landing/_no_rows").collect()] == [("letter.xlsx", "no domain")]
-    assert spark.read.text(f"{root}/store/documents").count() == 4 * 2 * 2
+    assert export.published_documents(spark, f"{root}/store/documents").count() == 4 * 2 * 2
 
 
 def test_useless_workbooks_name_a_later_readable_copy(spark, mailbox):
