@@ -24,6 +24,8 @@ from rxpulse.plans.refresh import SUMMARY_COLUMNS, Store, densified_summary, run
 from rxpulse.session import is_missing, run_folder
 
 G = ["site", "month"]
+#: The headline count of each domain; a hospital-month without it has no data.
+HEADLINE = {"dispensing": "orders", "stat": "orders", "hold": "holds", "rx": "items"}
 
 
 def _ordered(rows: DataFrame, sort_key: list, payload: list, name: str) -> DataFrame:
@@ -51,11 +53,8 @@ def _domain_lists(store: Store, domain: str) -> list[DataFrame]:
     return [_ordered(store.table("rx", name), [F.col("position")], named_count, name) for name in ("physicians", "medications")]
 
 
-def domain_documents(
-    store: Store, domain: str, refreshed_at: Column | None = None, settings: KpiSettings = DEFAULT, axis: DataFrame | None = None
-) -> DataFrame:
-    """(domain, site, month, json) of one domain: the hospital-months it has, or every one on ``axis``."""
-    stamp = F.date_format(refreshed_at if refreshed_at is not None else F.current_timestamp(), "yyyy-MM-dd'T'HH:mmxxx")
+def domain_contents(store: Store, domain: str, settings: KpiSettings = DEFAULT, axis: DataFrame | None = None) -> DataFrame:
+    """(site, month, document) of one domain: the hospital-months it has, or every one on ``axis``."""
     summary = store.table(domain, "summary") if axis is None else densified_summary(store, domain, settings, axis)
     measures = [c for c in summary.columns if c not in G]
     nested = _domain_lists(store, domain)
@@ -65,8 +64,22 @@ def domain_documents(
         F.struct(*[F.col(c) for c in measures]).alias("summary"),
         *[F.coalesce(F.col(c), F.array().cast(kind)).alias(c) for c, kind in types.items()],
     )
-    line = F.struct(F.lit(domain).alias("domain"), *G, document.alias("document"), stamp.alias("last_refresh"))
-    return joined.select(F.lit(domain).alias("domain"), *G, F.to_json(line, {"ignoreNullFields": "false"}).alias("json"))
+    return joined.select(*G, document.alias("document"))
+
+
+def time_stamp(refreshed_at: Column | None = None) -> Column:
+    """The refresh time (now by default) to the minute, with its UTC offset."""
+    return F.date_format(refreshed_at if refreshed_at is not None else F.current_timestamp(), "yyyy-MM-dd'T'HH:mmxxx")
+
+
+def domain_documents(
+    store: Store, domain: str, refreshed_at: Column | None = None, settings: KpiSettings = DEFAULT, axis: DataFrame | None = None
+) -> DataFrame:
+    """(domain, site, month, json) of one domain: the hospital-months it has, or every one on ``axis``."""
+    line = F.struct(F.lit(domain).alias("domain"), *G, "document", time_stamp(refreshed_at).alias("last_refresh"))
+    return domain_contents(store, domain, settings, axis).select(
+        F.lit(domain).alias("domain"), *G, F.to_json(line, {"ignoreNullFields": "false"}).alias("json")
+    )
 
 
 def document_lines(store: Store, refreshed_at: Column | None = None, settings: KpiSettings = DEFAULT) -> DataFrame:
@@ -123,10 +136,9 @@ def monthly_refresh(spark: SparkSession, folder: str, settings: KpiSettings = DE
     store = run_monthly(spark, folder, store_root or run_folder(spark, "store"), settings)
     export_json(store, f"{store.root}/documents", settings=settings)
     axis = store_month_axis(store)
-    primary = {"dispensing": "orders", "stat": "orders", "hold": "holds", "rx": "items"}
     parts = [
         densified_summary(store, d, settings, axis).select(
-            F.lit(d).alias("domain"), *G, F.col(primary[d]).cast("bigint").alias("primary")
+            F.lit(d).alias("domain"), *G, F.col(HEADLINE[d]).cast("bigint").alias("primary")
         )
         for d in SUMMARY_COLUMNS
     ]

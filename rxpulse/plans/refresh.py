@@ -65,6 +65,11 @@ DETAIL_TABLES = {
 }
 
 
+def summary_schema(domain: str) -> str:
+    """The measures of a domain's summary with their types."""
+    return ", ".join(f"{name} {'double' if isinstance(gap, float) else 'bigint'}" for name, gap in SUMMARY_COLUMNS[domain].items())
+
+
 class Store:
     """Stored KPI tables under one folder: ``<root>/<domain>/<table>``, partitioned by site and month."""
 
@@ -101,8 +106,7 @@ class Store:
         """A stored table; detail rows only where they belong to the summary's run of their partition."""
         df = self._read_raw(domain, table)
         if df is None and table == "summary":
-            kinds = {name: "double" if isinstance(gap, float) else "bigint" for name, gap in SUMMARY_COLUMNS[domain].items()}
-            return self.spark.createDataFrame([], ", ".join(f"{c} {k}" for c, k in {"site": "string", "month": "string", **kinds}.items()))
+            return self.spark.createDataFrame([], f"site string, month string, {summary_schema(domain)}")
         if df is None:
             schema = self.written.get((domain, table))
             return None if schema is None else self.spark.createDataFrame([], schema)
