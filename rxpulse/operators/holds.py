@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from rxpulse.config import DEFAULT, KpiSettings
 from rxpulse.functions import strip_ws
 from rxpulse.operators.cleaning import CLEAN_REPORT_ROWS_SQL, first_value, keep_winning_files, sql_strip
+from rxpulse.operators.ranking import running_total
 
 G = ("site", "month")
 
@@ -59,14 +60,17 @@ def hold_by_employee(rows: DataFrame) -> DataFrame:
 
 
 def hold_reasons(rows: DataFrame, settings: KpiSettings = DEFAULT) -> DataFrame:
-    """Holds per raw reason (no trimming or case folding); null is the unspecified reason."""
-    w = Window.partitionBy(*G).orderBy(F.col("count").desc(), F.col("reason").asc())
-    return (
+    """Holds per raw reason (no trimming or case folding); null is the unspecified reason.
+
+    Reasons are free text, so a month may have very many; they are ranked over all tasks.
+    """
+    counts = (
         rows.withColumn("reason", F.coalesce(F.col("reason"), F.lit(settings.unspecified_reason)))
         .groupBy(*G, "reason")
         .agg(F.count(F.lit(1)).alias("count"))
-        .withColumn("position", F.row_number().over(w))
     )
+    placed = running_total(counts, list(G), [F.col("count").desc(), F.col("reason").asc()], F.lit(1), "position")
+    return placed.withColumn("position", F.col("position").cast("int"))
 
 
 # Reference SQL (DuckDB) over the report views.

@@ -5,9 +5,9 @@ default; exactly 30 is compliant). Every row is one order, so counts are row
 counts: repeated rows count each time, as the export reports them.
 
 Plan shape: all aggregates are partial (map-side) aggregates keyed on
-(site, month[, emp_key[, store]]); the exact median is Spark's ``median``,
-whose partial state is a value-to-count map, so its memory grows with the
-distinct durations of one employee-month rather than with its rows. The store
+(site, month[, emp_key[, store]]); the exact median comes from a histogram of
+durations that is sorted over all tasks, so that no task holds all durations of
+an employee. The store
 share uses a window over employee-level store rows, never over raw rows.
 """
 
@@ -27,6 +27,7 @@ from rxpulse.operators.cleaning import (
     stat_rows,
 )
 from rxpulse.functions.durations import duration_minutes, usable_minutes
+from rxpulse.operators.ranking import exact_median
 
 G = ("site", "month")
 
@@ -64,8 +65,8 @@ def stat_by_employee(rows: DataFrame, settings: KpiSettings = DEFAULT) -> DataFr
         .agg(
             *_counts(settings.stat_limit_minutes),
             F.avg("minutes").alias("mean_minutes"),
-            F.median("minutes").alias("median_minutes"),
         )
+        .join(exact_median(named, [*G, "emp_key"], "minutes", "median_minutes"), [*G, "emp_key"])
         .join(first_value(named, (*G, "emp_key"), "employee", "row_no", "raw_name"), [*G, "emp_key"])
         .select(
             *G,
