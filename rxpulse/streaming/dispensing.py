@@ -3,14 +3,19 @@
 Landed rows are read with Structured Streaming (file source, any batching).
 Each micro-batch:
 
-1. cleans and routes its rows and appends them to the stored row table,
-   partitioned by (site, month, batch_id): a replayed batch overwrites exactly
-   its own partitions, so a restart never double counts;
+1. cleans and routes its rows and adds them to the stored row table. Each
+   month has a fixed number of slots there, which batches take in turn. A batch
+   is written together with what its slot held, in files of a good size, so
+   that a month's files don't grow in number with the batches;
 2. recomputes every (site, month) the batch touched from *all* stored rows of
    those partitions (the winner-file rule and first-row order status need the
    whole month), reading only those partitions;
 3. replaces those partitions of the summary, employee and store tables.
 
+The new contents of a slot are staged before they replace the old ones, with
+the number of their batch. A replayed batch takes them from there, so a restart
+neither loses rows nor counts them twice.
+
 No state store or watermark is needed: any month can be restated by a late
 row or a later file, and restating means recomputing that month whole. The
 checkpoint keeps the file source's progress.
@@ -18,6 +23,7 @@ checkpoint keeps the file source's progress.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,8 +32,41 @@ from rxpulse.config import DEFAULT, KpiSettings
 from rxpulse.operators import cleaning as clean_ops
 from rxpulse.operators import dispensing as disp
 from rxpulse.plans.refresh import Store, _merge
+from rxpulse.session import is_missing
 
 G = ["site", "month"]
+#: How many slots the rows of a month are stored in: more make a batch cheaper to add, fewer make fewer files.
+SLOTS = 8
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
+        return None
+
+
+def add_rows(spark: SparkSession, rows: DataFrame, batch_id: int, path: str, work: str) -> DataFrame:
+    """Add a batch's ``rows`` to those stored under ``path``; returns the (site, month) pairs that it touched."""
+    slot, staged, marker = batch_id % SLOTS, f"{work}/slot", f"{work}/staged"
+    ready = _stored(spark, marker)
+    if ready is None or ready.where(F.col("batch_id") == batch_id).isEmpty():
+        rows.write.mode("overwrite").parquet(f"{work}/new")
+        merged = new = spark.read.schema(rows.schema).parquet(f"{work}/new")
+        stored = _stored(spark, path)
+        if stored is not None:
+            held = stored.where(F.col("slot") == slot).join(new.select(*G).distinct(), G, "left_semi")
+            merged = new.unionByName(held.drop("slot"))
+        merged.hint("rebalance", *G).write.mode("overwrite").parquet(staged)
+        spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("overwrite").parquet(marker)
+    merged = spark.read.schema(rows.schema).parquet(staged)
+    (
+        merged.withColumn("slot", F.lit(slot)).hint("rebalance", *G)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*G, "slot").parquet(path)
+    )
+    return merged.select(*G).distinct()
 
 
 def _process_batch(spark: SparkSession, store_root: str, settings: KpiSettings):
@@ -35,18 +74,13 @@ def _process_batch(spark: SparkSession, store_root: str, settings: KpiSettings):
     rows_path = f"{store_root}/_rows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cleaned = clean_ops.dispensing_rows(batch, settings).withColumn("batch_id", F.lit(batch_id))
-        (
-            cleaned.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("site", "month", "batch_id")
-            .parquet(rows_path)
-        )
-        stored = spark.read.parquet(rows_path)
-        touched = stored.where(F.col("batch_id") == batch_id).select(*G).distinct()
-        month_rows = stored.join(touched, G, "left_semi").drop("batch_id")
+        touched = add_rows(spark, clean_ops.dispensing_rows(batch, settings), batch_id, rows_path, f"{store_root}/_work/rows")
+        stored = _stored(spark, rows_path)
+        if stored is None:  # no batch has had a usable row yet
+            return
+        month_rows = stored.join(touched, G, "left_semi").drop("slot")
         grain = disp.dispensing_grain(clean_ops.of_winning_files(month_rows, clean_ops.file_candidates(month_rows)))
-        work = f"{store_root}/_work/batch-{batch_id}"
+        work = f"{store_root}/_work/grain"
         grain.write.mode("overwrite").parquet(work)
         grain = spark.read.parquet(work)
         _merge(store, "dispensing", grain, f"batch-{batch_id}", settings=settings)

@@ -84,8 +84,8 @@ def test_stream_lands_the_same_in_any_order(spark, archive, scratch_dir):
 
 def test_damaged_state_stops_the_stream(spark, archive, scratch_dir):
     messages, blobs = archive
-    os.makedirs(f"{scratch_dir}/out/_landed/batch=-1")
-    with open(f"{scratch_dir}/out/_landed/batch=-1/part-0.parquet", "w") as damaged:
+    os.makedirs(f"{scratch_dir}/out/_found")
+    with open(f"{scratch_dir}/out/_found/part-0.parquet", "w") as damaged:
         damaged.write("deliberately damaged")
     messages.write.parquet(f"{scratch_dir}/in")
     with pytest.raises(StreamingQueryException, match="part-0.parquet"):
