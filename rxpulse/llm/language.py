@@ -31,7 +31,7 @@ LEXICON_WORDS = 300
 
 def word_features(word: str) -> list[str]:
     """Affixes of one to three characters, and the trigrams of the bounded word."""
-    w = word.lower()[:24]
+    w = word.lower()
     bounded = f"^{w}$"
     affixes = ["<" + w[:1], "<" + w[:2], "<" + w[:3], ">" + w[-1:], ">" + w[-2:], ">" + w[-3:]]
     return affixes + [bounded[i : i + 3] for i in range(len(w))]
