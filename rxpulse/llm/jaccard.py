@@ -15,6 +15,8 @@ triangle inequality. The join uses that in four steps:
   the boundary of another pivot's Voronoi cell enters that cell too: it is
   copied where its distance exceeds the nearest by at most twice the radius.
 * Cells are joined in the same way until their members are connected or used up.
+  Copies of one text with many edits are all about equally far from any pivot, so
+  no cell divides them; such members are compared at once as rows of a matrix.
 
 The result names groups, not pairs, so groups of copies stay small.
 """
@@ -40,6 +42,8 @@ FILTER_BITS = 1 << 24
 #: Shingles that a region may hold before it is cut into blocks.
 REGION = 4_000_000
 PIVOTS = 4
+#: Sets compared with all others at a time, and the part of them that makes a shingle worth a matrix column.
+ROWS, COMMON = 256, 8
 WORDS_HELD = 1 << 20
 
 
@@ -200,6 +204,41 @@ def overlaps(pivot: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
     return np.add.reduceat(pivot[at] == every, np.cumsum([0, *map(len, sets[:-1])]), dtype=np.int64)
 
 
+def all_overlaps(sets: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+    """How many shingles sets share with every set: the number of the first row, and a few rows at a time.
+
+    Shingles that many sets hold are counted by a matrix product, the others by their lists of holders.
+    """
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, code, held = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    common = held * COMMON >= len(sets)
+    dense = np.zeros((len(sets), int(common.sum())), np.float32)
+    at = np.flatnonzero(common[code])
+    dense[owner[at], (np.cumsum(common) - 1)[code[at]]] = 1
+    rare = np.flatnonzero((~common & (held > 1))[code])
+    by_code = rare[np.argsort(code[rare], kind="stable")]
+    first, holders, count = np.searchsorted(code[by_code], code[rare]), owner[by_code], held[code[rare]]
+    ends = np.searchsorted(owner[rare], np.arange(len(sets) + 1))
+    for start in range(0, len(sets), ROWS):
+        both = dense[start : start + ROWS] @ dense.T
+        for k, row in enumerate(both, start):
+            own = slice(ends[k], ends[k + 1])
+            lists = count[own]
+            places = np.arange(lists.sum()) + np.repeat(first[own] - np.cumsum(lists) + lists, lists)
+            row += np.bincount(holders[places], minlength=len(sets))
+        yield start, both
+
+
+def join_all(groups: Groups, sets: list[np.ndarray], cell: np.ndarray, percent: int) -> None:
+    """Join the groups of all sets of a cell that link, by comparing each with each."""
+    sizes = np.array([len(sets[i]) for i in cell])
+    for start, both in all_overlaps([sets[i] for i in cell]):
+        rows = cell[start : start + len(both)]
+        close = both * (100 + percent) >= percent * (sizes[start : start + len(both), None] + sizes)
+        a, b = np.nonzero(close & (groups.label[rows][:, None] != groups.label[cell]))
+        groups.join(rows[a], cell[b])
+
+
 def join_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Group labels of sets that chains of links connect; two sets link at ``percent`` Jaccard similarity."""
     groups, sizes = Groups(len(sets)), np.array([len(s) for s in sets])
@@ -227,7 +266,7 @@ def join_region(sets: list[np.ndarray], percent: int) -> np.ndarray:
         away = np.stack(distances)[:, rest]
         inside = away <= away.min(axis=0) + reach
         if inside.sum() > 1.5 * len(rest):  # the cells overlap too much to save work
-            cells.append(cell[rest])
+            join_all(groups, sets, cell[rest], percent)
         else:
             cells += [cell[rest[held]] for held in inside]
     return groups.label

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 
+import numpy as np
 import pytest
 
 from rxpulse.llm import jaccard, periodicity, vector_codes
@@ -49,6 +50,24 @@ def test_jaccard_groups_equal_all_pairs(spark, monkeypatch, crowd, region):
     assert sorted(found, key=str) == sorted(jaccard_groups(rows), key=str)
 
 
+def test_edited_copies_of_one_text_are_not_compared_one_by_one(monkeypatch):
+    """No pivot divides them, so each further pivot would read all of them again."""
+    rng, compared, overlaps = np.random.default_rng(2), [], jaccard.overlaps
+    monkeypatch.setattr(jaccard, "overlaps", lambda pivot, sets: compared.append(len(sets)) or overlaps(pivot, sets))
+    sets = []
+    for _ in range(400):
+        edited = rng.random(100) < rng.uniform(0, 0.3)
+        sets.append(np.unique(np.where(edited, rng.integers(100, 1000, 100), np.arange(100))).astype(np.uint64))
+    both = np.array([[len(np.intersect1d(a, b, assume_unique=True)) for b in sets] for a in sets])
+    sizes = both.diagonal()
+    label, before = np.arange(400), None
+    while not np.array_equal(label, before):
+        before, label = label, np.where(180 * both >= 80 * (sizes[:, None] + sizes), label, 400).min(axis=1)
+    assert 1 < len(set(label)) < 400
+    assert np.array_equal(jaccard.join_region(sets, 80), label)
+    assert sum(compared) <= 10 * len(sets)
+
+
 def test_jaccard_groups_of_no_documents(spark):
     assert jaccard.similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
