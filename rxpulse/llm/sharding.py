@@ -97,13 +97,14 @@ def _row_bytes(records: DataFrame, columns: list[str]) -> Column:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Deal all documents into 16 random training shards whose counts differ by one at most."""
-    documents = read_documents(spark, folder).select(
+    """Deal all documents into 16 random training shards whose counts differ by one at most.
+
+    Whole documents are shuffled; their sizes and checksums are taken from the shards.
+    """
+    return shard_records(read_documents(spark, folder), shards=16, keys=["doc_id"]).select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-    )
-    return shard_records(documents, shards=16, keys=["doc_id"]).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )

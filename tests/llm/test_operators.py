@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 from collections import Counter
 
 import pytest
@@ -173,6 +174,16 @@ def test_secrets_by_pattern_and_by_randomness(spark):
     assert got[900] == [(4, 3, 44)] and got[901] == got[902] == got[903] == []
 
 
+def test_whole_documents_are_shuffled_into_shards(spark, scratch_dir, monkeypatch):
+    rows = [(1, "stone", "en"), (2, "rivière", "fr"), (3, None, None), (4, "", "en")]
+    frame(spark, rows, "doc_id long, text string, lang string").write.parquet(f"{scratch_dir}/documents.parquet")
+    dealt, shard_records = [], sharding.shard_records
+    monkeypatch.setattr(sharding, "shard_records", lambda *args, **kwargs: dealt.append(shard_records(*args, **kwargs)) or dealt[-1])
+    found = {r.doc_id: (r.size, r.text_crc32) for r in sharding.document_shards(spark, scratch_dir).collect()}
+    assert found == {k: (len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for k, t, _ in rows}
+    assert sorted(tuple(r) for r in dealt[0].select("doc_id", "text", "lang").collect()) == rows
+
+
 def test_shards_are_even_gapless_and_repeatable(spark):
     rows = frame(spark, [(i % 500, None if i % 7 == 0 else "t", i) for i in range(1003)], "doc_id long, text string, slot long")
     got = sharding.shard_records(rows, shards=4, bucket_bytes=2000).collect()
