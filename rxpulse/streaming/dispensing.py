@@ -48,6 +48,11 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def of_months(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """The rows of the (site, month) pairs ``months``: these few go to every task, so that no task gathers a month's rows."""
+    return rows.join(F.broadcast(months), G, "left_semi")
+
+
 def add_rows(spark: SparkSession, rows: DataFrame, batch_id: int, path: str, work: str) -> DataFrame:
     """Add a batch's ``rows`` to those stored under ``path``; returns the (site, month) pairs that it touched."""
     slot, staged, marker = batch_id % SLOTS, f"{work}/slot", f"{work}/staged"
@@ -57,7 +62,7 @@ def add_rows(spark: SparkSession, rows: DataFrame, batch_id: int, path: str, wor
         merged = new = spark.read.schema(rows.schema).parquet(f"{work}/new")
         stored = _stored(spark, path)
         if stored is not None:
-            held = stored.where(F.col("slot") == slot).join(new.select(*G).distinct(), G, "left_semi")
+            held = of_months(stored.where(F.col("slot") == slot), new.select(*G).distinct())
             merged = new.unionByName(held.drop("slot"))
         merged.hint("rebalance", *G).write.mode("overwrite").parquet(staged)
         spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("overwrite").parquet(marker)
@@ -78,7 +83,7 @@ def _process_batch(spark: SparkSession, store_root: str, settings: KpiSettings):
         stored = _stored(spark, rows_path)
         if stored is None:  # no batch has had a usable row yet
             return
-        month_rows = stored.join(touched, G, "left_semi").drop("slot")
+        month_rows = of_months(stored, touched).drop("slot")
         grain = disp.dispensing_grain(clean_ops.of_winning_files(month_rows, clean_ops.file_candidates(month_rows)))
         work = f"{store_root}/_work/grain"
         grain.write.mode("overwrite").parquet(work)

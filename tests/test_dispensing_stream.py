@@ -4,11 +4,25 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
+from rxpulse.operators.cleaning import file_candidates, of_winning_files
 from rxpulse.streaming import dispensing as stream
 
 SCHEMA = "site string, month string, row_no long"
 
 
+@pytest.fixture()
+def large_rows(spark):
+    """Spark treats every table as too large to send to all tasks unless it is told to."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
 def files(folder: str) -> int:
     return sum(name.endswith(".parquet") for _, _, names in os.walk(folder) for name in names)
 
@@ -41,3 +55,12 @@ def test_a_batch_that_stopped_while_replacing_its_slot_is_made_good(spark, tmp_p
     emptied.write.mode("overwrite").partitionBy("site", "month", "slot").parquet(path)
     stream.add_rows(spark, rows(2), stream.SLOTS, path, work)
     assert sorted(r.row_no for r in spark.read.parquet(path).collect()) == [1, 2]
+
+
+def test_rows_of_one_month_are_never_gathered_in_one_task(spark, large_rows, tmp_path):
+    rows = spark.range(0, 400, 1, 4).selectExpr("'NRH' AS site", "'2026-01' AS month", "concat('nrh_', id % 2, '.xlsx') AS source_file", "id AS row_no")
+    rows.write.parquet(str(tmp_path / "rows"))
+    tasks = lambda df: [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    winning = of_winning_files(rows, file_candidates(spark.read.parquet(str(tmp_path / "rows"))))
+    assert tasks(winning) == [50] * 4
+    assert tasks(stream.of_months(rows, rows.select("site", "month").distinct())) == [100] * 4
