stream_dispensing_refresh: keep and read only rows that can still count

Symptom: Each batch read the whole row store twice, also months that it didn't touch, and shuffled its rows twice to store them.
Evidence: Over 0.04 GB of reports 29,370,940 rows were read and 349 MB shuffled. In a profile of the sf0.1 tables, a third of the rows read came from the row store. The join on (site, month) didn't prune folders, and rows of replaced reports were kept for good.
Fix: Rows of a report that a greater file name has replaced for its month are dropped before they are stored. Touched months are named in the filter, so other folders stay closed. Staged rows go to their folders without a second shuffle.
Effect: at 1 GB of input CPU 1204 -> 967 s, shuffle 2.03 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 2.53 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 235 -> 101 MB; at 6 GB of input CPU 4964 -> 3117 s, shuffle 11.32 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 21.54 -> 14.99 GB, longest task 61 -> 53 s, peak JVM execution memory of a task 638 -> 101 MB; with hot keys, at 1 GB of input CPU 1228 -> 873 s, shuffle 2.03 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 2.49 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 235 -> 101 MB.

@@ -23,6 +23,8 @@ checkpoint keeps the file source's progress.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +51,27 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def of_months(rows: DataFrame, months: DataFrame) -> DataFrame:
-    """The rows of the (site, month) pairs ``months``: these few go to every task, so that no task gathers a month's rows."""
-    return rows.join(F.broadcast(months), G, "left_semi")
+    """The rows of the (site, month) pairs ``months``.
+
+    These few are named in the filter, so that of stored rows only the folders
+    of these months are read, and no task gathers a month's rows.
+    """
+    named = [F.struct(*[F.lit(pair[c]).alias(c) for c in G]) for pair in months.select(*G).collect()]
+    return rows.where(F.struct(*G).isin(named))
+
+
+def that_may_count(rows: DataFrame) -> DataFrame:
+    """The rows of the greatest file of each (site, month): it replaces lesser ones whole, so their rows never count again."""
+    return clean_ops.of_winning_files(rows, clean_ops.file_candidates(rows))
+
 
+def add_rows(
+    spark: SparkSession, rows: DataFrame, batch_id: int, path: str, work: str, kept: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Add a batch's ``rows`` to those stored under ``path``; returns the (site, month) pairs that it touched.
 
-def add_rows(spark: SparkSession, rows: DataFrame, batch_id: int, path: str, work: str) -> DataFrame:
-    """Add a batch's ``rows`` to those stored under ``path``; returns the (site, month) pairs that it touched."""
+    ``kept`` picks which rows of a slot are worth storing, at least one for each of their months.
+    """
     slot, staged, marker = batch_id % SLOTS, f"{work}/slot", f"{work}/staged"
     ready = _stored(spark, marker)
     if ready is None or ready.where(F.col("batch_id") == batch_id).isEmpty():
@@ -64,11 +81,12 @@ def add_rows(spark: SparkSession, rows: DataFrame, batch_id: int, path: str, wor
         if stored is not None:
             held = of_months(stored.where(F.col("slot") == slot), new.select(*G).distinct())
             merged = new.unionByName(held.drop("slot"))
-        merged.hint("rebalance", *G).write.mode("overwrite").parquet(staged)
+        # A staged file holds few months, so its rows go to their folders without another shuffle.
+        kept(merged).hint("rebalance", *G).write.mode("overwrite").parquet(staged)
         spark.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("overwrite").parquet(marker)
     merged = spark.read.schema(rows.schema).parquet(staged)
     (
-        merged.withColumn("slot", F.lit(slot)).hint("rebalance", *G)
+        merged.withColumn("slot", F.lit(slot))
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*G, "slot").parquet(path)
     )
     return merged.select(*G).distinct()
@@ -79,12 +97,12 @@ def _process_batch(spark: SparkSession, store_root: str, settings: KpiSettings):
     rows_path = f"{store_root}/_rows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = add_rows(spark, clean_ops.dispensing_rows(batch, settings), batch_id, rows_path, f"{store_root}/_work/rows")
+        lines = clean_ops.dispensing_rows(batch, settings)
+        touched = add_rows(spark, lines, batch_id, rows_path, f"{store_root}/_work/rows", that_may_count)
         stored = _stored(spark, rows_path)
         if stored is None:  # no batch has had a usable row yet
             return
-        month_rows = of_months(stored, touched).drop("slot")
-        grain = disp.dispensing_grain(clean_ops.of_winning_files(month_rows, clean_ops.file_candidates(month_rows)))
+        grain = disp.dispensing_grain(that_may_count(of_months(stored, touched).drop("slot")))
         work = f"{store_root}/_work/grain"
         grain.write.mode("overwrite").parquet(work)
         grain = spark.read.parquet(work)

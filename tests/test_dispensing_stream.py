@@ -7,7 +7,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import REPORT_COLUMNS, rows_of, write_table
+from rxpulse.config import DEFAULT
 from rxpulse.operators.cleaning import file_candidates, of_winning_files
+from rxpulse.plans import kpis
 from rxpulse.streaming import dispensing as stream
 
 SCHEMA = "site string, month string, row_no long"
@@ -64,3 +67,37 @@ def test_rows_of_one_month_are_never_gathered_in_one_task(spark, large_rows, tmp
     winning = of_winning_files(rows, file_candidates(spark.read.parquet(str(tmp_path / "rows"))))
     assert tasks(winning) == [50] * 4
     assert tasks(stream.of_months(rows, rows.select("site", "month").distinct())) == [100] * 4
+
+
+def test_only_the_months_asked_for_are_opened(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    rows = spark.createDataFrame([("NRH", "2026-01", 1), ("NRH", "2026-02", 2), ("WVH", "2026-01", 3)], SCHEMA)
+    rows.write.partitionBy("site", "month").parquet(path)
+    for other in ("site=NRH/month=2026-02", "site=WVH/month=2026-01"):  # damaged on purpose: reading it would fail
+        with open(f"{path}/{other}/part-damaged.parquet", "w") as file:
+            file.write("no table")
+    months = spark.createDataFrame([("NRH", "2026-01")], "site string, month string")
+    stored = spark.read.schema(rows.schema).parquet(path)
+    assert [r.row_no for r in stream.of_months(stored, months).collect()] == [1]
+    assert stream.of_months(stored, months.limit(0)).count() == 0
+
+
+def test_rows_of_replaced_files_are_not_kept_and_months_stay_right(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream, "SLOTS", 2)
+    folder, root = str(tmp_path), str(tmp_path / "store")
+    line = {"event_time": "03/01/2026", "patient_id": "P1", "status": "Dispensed", "order_id": "O1", "employee": "Ana", "store": "S"}
+    late = {**line, "event_time": "2026-02-01", "order_id": "O2"}
+    batches = [
+        [{**line, "row_no": 1, "source_file": "nrh_a.xlsx"}, {**line, "row_no": 2, "source_file": "nrh_b.xlsx", "employee": None}, {**late, "row_no": 3, "source_file": "nrh_a.xlsx"}],
+        [{**line, "row_no": 4, "source_file": "nrh_a.xlsx", "order_id": "O9"}, {**line, "row_no": 5, "source_file": None}],
+        [],
+        [{**line, "row_no": 6, "source_file": "nrh_b.xlsx", "order_id": None, "patient_id": None}, {**line, "row_no": 7, "source_file": "nrh_b.xlsx", "status": "Not dispensed"}],
+    ]
+    handle = stream._process_batch(spark, root, DEFAULT)
+    for batch_id, rows in enumerate(batches):
+        data = [tuple(r.get(c) for c in REPORT_COLUMNS["dispense_rows"]) for r in rows]
+        schema = ", ".join(f"{c} {'bigint' if c == 'row_no' else 'string'}" for c in REPORT_COLUMNS["dispense_rows"])
+        handle(spark.createDataFrame(data, schema), batch_id)
+    assert sorted(r.row_no for r in spark.read.parquet(f"{root}/_rows").collect()) == [2, 3, 6, 7]
+    write_table(spark, folder, "dispense_rows", [r for rows in batches for r in rows])
+    assert rows_of(stream.stored_summary(spark, root)) == rows_of(kpis.dispensing_summary(spark, folder))
