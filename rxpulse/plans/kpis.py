hold_reasons: shuffle only staff names to find the hospital of a hold

Symptom: Counting hold reasons shuffled far more than the hold reports hold.
Evidence: Over 0.04 GB of reports 117 MB were shuffled, 110 of them by one stage that grouped all dispensing lines by order, patient, store and employee. Holds need only who dispensed at which hospital.
Fix: Results about holds alone ask the dispensing lines for the distinct names per hospital, month and file, so Spark drops the wider grouping and never reads orders and patients. The same files win as before.
Effect: at 1 GB of input CPU 800 -> 429 s, shuffle 1.20 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.17 GB, longest task 56 -> 28 s, peak JVM execution memory of a task 336 -> 35 MB; at 6 GB of input CPU 2505 -> 2031 s, shuffle 7.25 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 2.16 -> 0.99 GB, longest task 73 -> 59 s, peak JVM execution memory of a task 805 -> 84 MB; with hot keys, at 1 GB of input CPU 706 -> 498 s, shuffle 1.23 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.16 GB, longest task 47 -> 32 s, peak JVM execution memory of a task 403 -> 34 MB.

@@ -18,7 +18,7 @@ from rxpulse.operators import holds as hold_ops
 from rxpulse.operators import prescriptions as rx_ops
 from rxpulse.operators import stat as stat_ops
 from rxpulse.operators import stock_history as history_ops
-from rxpulse.plans.landed import LandedReports
+from rxpulse.plans.landed import HoldReports, LandedReports
 from rxpulse.sources.tables import open_tables
 
 
@@ -88,22 +88,22 @@ def stat_duration_quantiles(spark: SparkSession, folder: str, settings: KpiSetti
 
 def hold_attribution(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Every routed hold with a readable month: its hospital, or why it has none."""
-    return LandedReports(spark, folder, settings).attributed_holds.select("row_no", "month", "emp_key", "site", "status")
+    return HoldReports(spark, folder, settings).attributed_holds.select("row_no", "month", "emp_key", "site", "status")
 
 
 def hold_summary(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Per hospital and month: attributed holds of the winning file."""
-    return hold_ops.hold_summary(LandedReports(spark, folder, settings).holds)
+    return hold_ops.hold_summary(HoldReports(spark, folder, settings).holds)
 
 
 def hold_by_employee(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Per hospital, month and employee: holds, display name and rank."""
-    return hold_ops.hold_by_employee(LandedReports(spark, folder, settings).holds)
+    return hold_ops.hold_by_employee(HoldReports(spark, folder, settings).holds)
 
 
 def hold_reasons(spark: SparkSession, folder: str, settings: KpiSettings = DEFAULT) -> DataFrame:
     """Per hospital and month: holds per raw reason, most frequent first."""
-    return hold_ops.hold_reasons(LandedReports(spark, folder, settings).holds, settings)
+    return hold_ops.hold_reasons(HoldReports(spark, folder, settings).holds, settings)
 
 
 # Prescriptions ----------------------------------------------------------------

@@ -93,3 +93,23 @@ class LandedReports:
     @cached_property
     def rx(self) -> DataFrame:
         return clean_ops.of_winning_files(self.rx_candidates, self.rx_files)
+
+
+class HoldReports(LandedReports):
+    """The reports behind results about holds alone: of dispensing, these need only who dispensed where.
+
+    Just the names of each hospital, month and file are gathered and written, so
+    orders and patients never leave the task that reads them.
+    """
+
+    def dispensing_staff(self) -> DataFrame:
+        rows = clean_ops.dispensing_rows(self.tables.dispensing, self.settings)
+        return disp.dispensing_grain(rows, "source_file").select(*G, "source_file", "emp_key").distinct()
+
+    @cached_property
+    def dispensing_candidates(self) -> DataFrame:
+        return stage_once(self.dispensing_staff(), "dispensing-staff")
+
+    @cached_property
+    def dispensing_files(self) -> DataFrame:
+        return self._files(self.dispensing_candidates)
